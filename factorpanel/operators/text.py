@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,9 +204,19 @@ def svd_loadings(weights: DataFrame, vocabulary: DataFrame, k: int,
     sing = np.zeros(k)
     if k_eff == 0:
         return terms, loadings, sing
-    vectors = rows.select("e").rdd.map(
+    # ARPACK makes one distributed pass per iteration, so the rows are persisted
+    # (memory, spilling to disk) for the duration of the decomposition.
+    # Partitions sized by non-zeros: every iteration pays a per-task overhead.
+    nnz = weights.count()
+    parts = max(1, min(weights.sparkSession.sparkContext.defaultParallelism * 4,
+                       -(-nnz // 2_000_000)))
+    vectors = rows.select("e").repartition(parts).rdd.map(
         lambda r: Vectors.sparse(n_terms, [e[0] for e in r[0]], [e[1] for e in r[0]]))
-    svd = RowMatrix(vectors, numCols=n_terms).computeSVD(k_eff, computeU=False)
+    vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        svd = RowMatrix(vectors, numCols=n_terms).computeSVD(k_eff, computeU=False)
+    finally:
+        vectors.unpersist()
     v = svd.V.toArray()
     s = svd.s.toArray()
     got = v.shape[1]

@@ -37,16 +37,27 @@ PANEL_COLUMNS = (["ticker", "date", "close", "volume"] + PRICE_FACTORS + FUNDAME
                  + TOPIC_COLUMNS + ["fwd_6m_return"])
 
 
+# Stage results shared by the runs of one application over the same source folder,
+# store and settings: a stage stored once is read back instead of being rebuilt.
+_SHARED: dict[tuple, dict[str, object]] = {}
+
+
 class PanelRun:
-    """One run of the panel stages over a folder of landed tables."""
+    """One run of the panel stages over a folder of landed tables.
+
+    With ``reuse`` (the default), runs in the same Spark application over the
+    same folder, store and settings share their stored stages; pass
+    ``reuse=False`` to rebuild every stage.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 settings: Settings | None = None):
+                 settings: Settings | None = None, reuse: bool = True):
         self.spark = spark
         self.source_dir = source_dir
         self.store = store or TableStore(spark, warehouse_root(spark, source_dir))
         self.settings = settings or Settings()
-        self._memo: dict[str, object] = {}
+        key = (spark.sparkContext.applicationId, self.store.root, repr(self.settings))
+        self._memo: dict[str, object] = _SHARED.setdefault(key, {}) if reuse else {}
 
     # -- plumbing -------------------------------------------------------------------------
     def landed(self, name: str, columns=None) -> DataFrame:
@@ -303,7 +314,9 @@ class PanelRun:
             df = market_cap(df)
             quarterly = self.sentiment_features() if with_sentiment else None
             df = attach_sentiment(df, quarterly)
-            return market_cap_screen(df, self.settings.market_cap_floor)
+            screened = market_cap_screen(df, self.settings.market_cap_floor)
+            return self.store.write(screened, "panel_screened" if with_sentiment
+                                    else "panel_screened_no_sentiment")
         return self._once(f"panel_raw_{with_sentiment}", build)
 
     def model_dataset(self) -> DataFrame:
