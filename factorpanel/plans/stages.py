@@ -42,6 +42,13 @@ PANEL_COLUMNS = (["ticker", "date", "close", "volume"] + PRICE_FACTORS + FUNDAME
 _SHARED: dict[tuple, dict[str, object]] = {}
 
 
+# Memo keys of the stages whose result is a stored stage table.
+STORED_STAGES = {"financials": "financials", "prices": "prices",
+                 "fundamental_factors": "fundamental_factors", "price_factors": "price_factors",
+                 "scored_filings": "sec_sentiment_raw", "sentiment_features": "sentiment_features",
+                 "model_dataset": "model_dataset_clean"}
+
+
 class PanelRun:
     """One run of the panel stages over a folder of landed tables.
 
@@ -58,6 +65,8 @@ class PanelRun:
         self.settings = settings or Settings()
         key = (spark.sparkContext.applicationId, self.store.root, repr(self.settings))
         self._memo: dict[str, object] = _SHARED.setdefault(key, {}) if reuse else {}
+        # Stage tables to read from the store, when present, instead of rebuilding.
+        self.use_stored: set[str] = set()
 
     # -- plumbing -------------------------------------------------------------------------
     def landed(self, name: str, columns=None) -> DataFrame:
@@ -65,7 +74,11 @@ class PanelRun:
 
     def _once(self, key: str, build: Callable[[], object]):
         if key not in self._memo:
-            self._memo[key] = build()
+            stored = STORED_STAGES.get(key)
+            if stored and stored in self.use_stored and self.store.exists(stored):
+                self._memo[key] = self.store.read(stored)
+            else:
+                self._memo[key] = build()
         return self._memo[key]
 
     # -- universe -------------------------------------------------------------------------
@@ -183,73 +196,23 @@ class PanelRun:
             self.kept_filings(), self.landed("filing_index"),
             self.landed("filing_documents", ["path"])))
 
-    def text_cache_rows(self) -> DataFrame:
-        """Every cache row: the landed cache plus the rows appended by runs."""
-        landed = self.landed("text_cache", ["accession", "text", "seq"])
-        appended = self.store.read_or_none("text_cache_appended")
-        return landed if appended is None else landed.unionByName(
-            appended.select("accession", "text", "seq"))
-
     def refresh_text_cache(self) -> DataFrame:
-        """Brings the cleaned-text cache up to date for the kept filings.
-
-        Cached accessions (trimmed) reuse their text, even an empty one; every
-        other kept filing with a landed document is cleaned, and non-empty
-        texts are appended with sequence numbers above all existing ones.
-        Cached rows are never rewritten.  A job either commits its appended
-        files or leaves none, and a rerun skips accessions already appended,
-        so a stopped run resumes without redoing finished work.  Returns the
-        deduplicated cache.
-        """
-        from factorpanel.sources.filings import clean_documents, dedup_text_cache
-
-        def build():
-            s = self.settings
-            cache = dedup_text_cache(self.text_cache_rows())
-            todo = (self.resolved_documents().where(F.col("path").isNotNull())
-                    .select("accession", "path")
-                    .join(cache.select("accession"), "accession", "left_anti"))
-            needed = todo.select("path").distinct()
-            docs = self.landed("filing_documents", ["path", "html", "fetched_at"]).join(
-                needed, "path", "left_semi")
-            cleaned = clean_documents(docs, s.max_chars)
-            fresh = (todo.join(cleaned, "path")
-                     .groupBy("accession").agg(F.min("text").alias("text"))
-                     .where(F.length("text") > 0))
-            # Any values above the current maximum will do; they need not be dense.
-            max_seq = self.text_cache_rows().agg(F.max("seq")).first()[0] or 0
-            fresh = fresh.withColumn("seq", F.lit(max_seq + 1) + F.monotonically_increasing_id())
-            self.store.write(fresh.select("accession", "text", "seq"),
-                             "text_cache_appended", mode="append")
-            return dedup_text_cache(self.text_cache_rows()).select("accession", "text")
-        return self._once("text_cache", build)
+        """The cleaned-text cache brought up to date for the kept filings (see
+        ``factorpanel.plans.textcache.refresh_cache``)."""
+        from factorpanel.plans.textcache import refresh_cache
+        return self._once("text_cache", lambda: refresh_cache(
+            self.store, self.landed("text_cache", ["accession", "text", "seq"]),
+            self.resolved_documents(),
+            self.landed("filing_documents", ["path", "html", "fetched_at"]),
+            self.settings.max_chars))
 
     def scored_filings(self) -> DataFrame:
         """Table ``sec_sentiment_raw``: one scored row per kept filing, with the text
         that was scored (cache text if non-empty, else the item-code text)."""
-        from factorpanel.operators.text import (
-            items_text_table, lexicon_lookups, score_texts, sentiment_label,
-        )
-
-        def build():
-            kept = self.kept_filings()
-            cache = self.refresh_text_cache()
-            items = items_text_table(kept, self.landed("item_codes"))
-            joined = (kept.select("ticker", "accession", "date", "items")
-                      .join(cache.withColumnRenamed("text", "__cached"), "accession", "left")
-                      .join(items.withColumnRenamed("text", "__items"), "items", "left"))
-            real = F.coalesce(F.length("__cached"), F.lit(0)) > 0
-            staged = joined.select(
-                "ticker", "date", "items", "accession",
-                F.when(real, F.col("__cached")).otherwise(F.col("__items")).alias("scored_text"),
-                F.when(real, "text").otherwise("items").alias("score_source"))
-            scored = score_texts(staged, "scored_text", lexicon_lookups(self.landed("lexicon")),
-                                 "sentiment_score")
-            out = scored.select("ticker", "date", "items", "accession",
-                                sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
-                                "sentiment_score", "score_source", "scored_text")
-            return self.store.write(out, "sec_sentiment_raw")
-        return self._once("scored_filings", build)
+        from factorpanel.plans.textcache import score_kept_filings
+        return self._once("scored_filings", lambda: self.store.write(score_kept_filings(
+            self.kept_filings(), self.refresh_text_cache(), self.landed("item_codes"),
+            self.landed("lexicon")), "sec_sentiment_raw"))
 
     def text_model(self) -> dict:
         """Vocabulary, TF-IDF weights and the SVD of the real-text filings."""

@@ -49,17 +49,6 @@ def usable_prices(state: DataFrame) -> DataFrame:
     return state.where("usable").select(*PRICE_COLUMNS)
 
 
-def wide_quotes(prices: DataFrame, tickers: Sequence[str], zone: str = "America/New_York") -> DataFrame:
-    """A wide quote frame as quote vendors deliver it: one row per date on which any
-    ticker trades, ``ts`` = local midnight of that date, and per ticker a
-    ``TICKER_close`` and ``TICKER_volume`` column."""
-    subset = prices.where(F.col("ticker").isin(list(tickers)))
-    wide = (subset.groupBy("date").pivot("ticker", list(tickers))
-            .agg(F.first("close").alias("close"), F.first("volume").alias("volume")))
-    return wide.select(F.to_utc_timestamp(F.col("date").cast("timestamp"), zone).alias("ts"),
-                       *[c for c in wide.columns if c != "date"])
-
-
 def unpivot_prices(wide: DataFrame, tickers: Sequence[str], ts: str = "ts",
                    zone: str = "America/New_York") -> DataFrame:
     """Wide quotes -> (ticker, date, close, volume).
