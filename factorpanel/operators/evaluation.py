@@ -8,8 +8,11 @@ quantiles are grouped aggregates joined back on the group key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,9 +99,36 @@ def _one_row_join(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.withColumn("__k", F.lit(1)).join(b.withColumn("__k", F.lit(1)), "__k").drop("__k")
 
 
+def lerp(a: float, b: float, t: float) -> float:
+    """Linear interpolation evaluated as numpy does (from the nearer end), so edges
+    that land between two order statistics round the same way."""
+    diff = b - a
+    return b - diff * (1 - t) if t >= 0.5 else a + diff * t
+
+
 def pooled_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
-    row = df.agg(F.percentile(col, F.array(*[F.lit(q) for q in qs])).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(qs)
+    """Linearly interpolated quantiles over all rows, position q (n - 1).
+
+    The two order statistics around each position come from exact
+    ``percentile_disc`` aggregates in one pass; the interpolation itself runs
+    on the driver over those few numbers.
+    """
+    n = df.where(F.col(col).isNotNull()).count()
+    if n == 0:
+        return [None] * len(qs)
+    # Quantile levels go through percent and back, as pandas computes them, so an
+    # edge lands on the same side of a tied score as in the original analysis.
+    qs = [float(np.true_divide(np.float64(q) * 100, 100)) for q in qs]
+    ranks = sorted({k for q in qs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
+    aggs = [F.expr(f"percentile_disc({(k + 0.5) / n!r}) WITHIN GROUP (ORDER BY `{col}`)")
+            .alias(f"k{k}") for k in ranks]
+    row = df.agg(*aggs).first()
+    out = []
+    for q in qs:
+        pos = q * (n - 1)
+        lo, hi = math.floor(pos), math.ceil(pos)
+        out.append(float(row[f"k{lo}"]) if lo == hi else lerp(row[f"k{lo}"], row[f"k{hi}"], pos - lo))
+    return out
 
 
 def long_short_spread(scored: DataFrame, prob: str = "prob",
@@ -196,7 +226,7 @@ def quintile_returns(scored: DataFrame, q: int = 5, prob: str = "prob",
                      ret: str = "fwd_6m_return") -> DataFrame:
     """Right-closed bins between the pooled inner quantiles of the score; equal scores
     share a bin and bins emptied by equal edges give no row."""
-    edges = pooled_quantiles(scored, prob, [i / q for i in range(1, q)])
+    edges = pooled_quantiles(scored, prob, [float(x) for x in np.linspace(0, 1, q + 1)[1:-1]])
     binned = scored.withColumn("quintile", F.lit(1) + sum(
         (F.col(prob) > F.lit(e)).cast("int") for e in edges if e is not None))
     return (binned.groupBy("quintile")
