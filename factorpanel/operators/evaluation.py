@@ -283,13 +283,17 @@ def time_decay_weights(df: DataFrame, half_life: float = 36.0, time: str = "date
     return df.withColumn(out, F.lit(0.1) * F.pow(F.lit(2.0), days / 30.44 / half_life))
 
 
-def time_series_folds(df: DataFrame, k: int, time: str = "date", tie: str = "ticker") -> DataFrame:
+def time_series_folds(df: DataFrame, k: int, time: str = "date", tie: str = "ticker",
+                      gap: int = 0) -> DataFrame:
     """Expanding walk-forward folds by row position in (date, ticker) order.
 
     With n rows and t = n div (k + 1), fold i tests positions
     [n - (k - i) t, n - (k - i - 1) t) and trains on every earlier position;
     ``test_fold`` is null for the first n - k t rows.  Positions come from
-    per-date counts plus a row number inside each date.
+    per-date counts plus a row number inside each date.  Row positions can
+    split a date between training and test rows and six-month labels overlap
+    the test range; ``gap`` adds ``train_end``, the first test position minus
+    ``gap``, for training sets that leave a gap before the test rows.
     """
     n = df.count()
     t = n // (k + 1)
@@ -297,4 +301,9 @@ def time_series_folds(df: DataFrame, k: int, time: str = "date", tie: str = "tic
     start = n - k * t
     fold = F.when((F.col("position") >= start) & F.lit(t > 0),
                   F.floor((F.col("position") - F.lit(start)) / F.lit(max(t, 1))).cast("int"))
-    return pos.withColumn("test_fold", fold)
+    out = pos.withColumn("test_fold", fold)
+    if gap:
+        # Training rows of a fold are the positions below train_end.
+        out = out.withColumn("train_end", F.when(F.col("test_fold").isNotNull(),
+                                                 F.lit(start) + F.col("test_fold") * t - gap))
+    return out

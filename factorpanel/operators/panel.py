@@ -97,3 +97,16 @@ def fundamental_factors(fin: DataFrame, periods: int = 4, lo: float = 0.01,
     df = winsorize(df, FUNDAMENTAL_FACTORS, by=None, lo=lo, hi=hi)
     df = median_fill(df, FUNDAMENTAL_FACTORS, by=None)
     return nonfinite_to_null(df, FUNDAMENTAL_FACTORS)
+
+
+LEGACY_ALIASES = {"fwd_6m_return": "fwd_3m_return", "sector": "Sector"}
+
+
+def conform_columns(df: DataFrame, keep: Sequence[str] | None = None,
+                    aliases: dict[str, str] = LEGACY_ALIASES) -> DataFrame:
+    """Accepts older column names (``fwd_3m_return`` for an absent ``fwd_6m_return``,
+    ``Sector`` for ``sector``) and selects the listed columns that exist."""
+    for name, legacy in aliases.items():
+        if name not in df.columns and legacy in df.columns:
+            df = df.withColumnRenamed(legacy, name)
+    return df.select(*[c for c in keep if c in df.columns]) if keep else df

@@ -75,3 +75,8 @@ def enforce_gates(gates: DataFrame) -> None:
     failed = [r["gate"] for r in gates.where(~F.col("passed")).collect()]
     if failed:
         raise RuntimeError(f"quality gates failed: {', '.join(failed)}")
+
+
+def distinct_tickers(df: DataFrame, key: str = "ticker") -> DataFrame:
+    """Sorted distinct keys of a table."""
+    return df.select(key).distinct().orderBy(key)

@@ -282,11 +282,16 @@ def topic_top_terms(loadings: DataFrame, topics: int = 5, k: int = 8) -> DataFra
 
 # -- quarterly aggregates ---------------------------------------------------------------
 def quarterly_sentiment(scored: DataFrame, topics: DataFrame | None = None,
-                        lo: float = 0.01, hi: float = 0.99) -> DataFrame:
+                        lo: float = 0.01, hi: float = 0.99,
+                        date_at_quarter_end: bool = False) -> DataFrame:
     """Per ticker and quarter start: mean score, bullish and bearish shares, sample
     std (0 for one filing), ln(1 + filings), real-text share; with ``topics``
     (ticker, accession, topic_*), also the mean topic weights.  Mean and std
-    are then clipped to their 1%/99% quantiles over all groups."""
+    are then clipped to their 1%/99% quantiles over all groups.
+
+    Dating a quarter at its start lets an as-of join show a month the filings
+    of its whole quarter, later ones included; ``date_at_quarter_end`` dates it
+    at the quarter's last day instead, so only completed quarters are seen."""
     df = scored
     topic_aggs = []
     if topics is not None:
@@ -294,7 +299,10 @@ def quarterly_sentiment(scored: DataFrame, topics: DataFrame | None = None,
         topic_aggs = [F.coalesce(F.avg(F.coalesce(F.col(c), F.lit(0.0))), F.lit(0.0)).alias(c)
                       for c in TOPIC_COLUMNS]
     n = F.count(F.lit(1))
-    grouped = df.groupBy("ticker", F.trunc("date", "quarter").alias("date")).agg(
+    quarter = F.trunc("date", "quarter")
+    if date_at_quarter_end:
+        quarter = F.date_sub(F.add_months(quarter, 3), 1)
+    grouped = df.groupBy("ticker", quarter.alias("date")).agg(
         F.avg("sentiment_score").alias("sentiment_avg"),
         F.avg((F.col("sentiment_label") == "positive").cast("double")).alias("sentiment_bullish"),
         F.avg((F.col("sentiment_label") == "negative").cast("double")).alias("sentiment_bearish"),

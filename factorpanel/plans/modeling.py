@@ -275,11 +275,41 @@ def save_model(spark, source_dir) -> DataFrame:
                                  "feature_count int, features array<string>, params string")
 
 
+def training_report(mr: ModelRun) -> DataFrame:
+    """One-row cross-validation report: fold AUCs with their mean and population std,
+    feature and row counts, latest date, chosen settings and the inner AUC.
+    Written as JSON next to the stage tables."""
+    rows, names = mr.assembled()
+    cv = mr.walk_forward_cv()
+    trials = mr.tune(rows, names, "assembled")
+    best = trials.where(F.col("best") == 1)
+    k = F.lit(1)
+    stats = cv.agg(F.collect_list(F.struct("fold", "auc")).alias("fold_aucs"),
+                   F.avg("auc").alias("cv_auc_mean"), F.stddev_pop("auc").alias("cv_auc_std"))
+    size = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.max("date").alias("latest_date"))
+    params = best.select(F.to_json(F.struct("max_iter", "max_depth", "learning_rate",
+                                            "min_leaf")).alias("params"),
+                         F.col("mean_auc").alias("inner_auc"))
+    report = (stats.withColumn("__k", k).join(size.withColumn("__k", k), "__k")
+              .join(params.withColumn("__k", k), "__k").drop("__k")
+              .withColumn("n_features", F.lit(len(names))))
+    report.coalesce(1).write.mode("overwrite").json(mr.run.store.path("training_report.json"))
+    return report
+
+
 def train_and_rank(spark, source_dir) -> DataFrame:
-    """Stage 7: tune, cross-validate and fit on the training frame, then rank the latest
-    date's tickers and keep the top five per sector (table ``ml_predictions``)."""
+    """Stage 7: tune, cross-validate and fit on the thin-date-filtered training frame,
+    store the model with its feature order, measure importance on the training rows,
+    write the training report, then rank the latest date's tickers and keep the top
+    five per sector (table ``ml_predictions``)."""
     mr = _model_run(spark, source_dir)
-    mr.walk_forward_cv()
+    training_report(mr)
+    model = mr.final_model()
+    if model is not None:
+        model.save(mr.run.store.path("model"))
+        rows, _ = mr.assembled()
+        mr.run.store.write(perm_importance(model, rows, mr.s.importance_repeats, mr.s.seed),
+                           "training_importance")
     return mr.ranked_predictions()
 
 

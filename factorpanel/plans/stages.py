@@ -296,8 +296,9 @@ class PanelRun:
     # -- stage 7 input: training frame ----------------------------------------------------
     def sector_panel(self) -> DataFrame:
         from factorpanel.operators.joins import attach_sector
-        return self._once("sector_panel", lambda: attach_sector(self.model_dataset(),
-                                                                self.sectors()))
+        from factorpanel.operators.panel import conform_columns
+        return self._once("sector_panel", lambda: attach_sector(
+            conform_columns(self.model_dataset()), self.sectors()))
 
     def training_frame(self, cutoff=None) -> DataFrame:
         """Sector-tagged panel with derived and sector-relative features and the label.

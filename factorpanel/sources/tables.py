@@ -27,6 +27,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str,
     return df
 
 
+def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union-all of batches by column name; columns a batch lacks become null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 class TableStore:
     """Stage tables kept as Parquet datasets under one root folder."""
 

@@ -82,3 +82,26 @@ def test_tune_picks_top_trial(spark, rows):
     trials = [M.TreeParams(3, 1, 0.5, 5), M.TreeParams(6, 2, 0.3, 5)]
     results = M.tune(folded, NAMES, trials, 2)
     assert len(results) == 2 and all(a is None or 0 <= a <= 1 for _, a in results)
+
+
+def test_training_stage_with_low_thin_date_threshold(spark):
+    """The stage-7 path end to end on sf0.01 with a threshold its few tickers meet."""
+    from dataclasses import replace
+
+    from factorpanel.plans.modeling import QUICK_SEARCH, ModelRun
+    from factorpanel.plans.stages import PanelRun
+
+    from conftest import data_dir
+    settings = replace(QUICK_SEARCH, min_tickers_per_date=5, trials=2, outer_folds=3,
+                       search_space={"max_iter": (3, 5), "max_depth": (2, 3),
+                                     "learning_rate": (0.1, 0.2), "min_leaf": (10, 20)})
+    mr = ModelRun(PanelRun(spark, f"{data_dir()}/sf0.01", settings=settings), settings)
+    rows, names = mr.assembled()
+    assert rows.count() > 0 and len(names) == 52
+    trials = mr.tune(rows, names, "assembled").collect()
+    assert sum(t["best"] for t in trials) == 1
+    cv = sorted(mr.walk_forward_cv().collect(), key=lambda r: r["fold"])
+    for a, b in zip(cv, cv[1:]):
+        assert b["n_train"] == a["n_train"] + a["n_test"]
+    ranked = mr.ranked_predictions().collect()
+    assert ranked and all(r["rank"] <= 5 for r in ranked)
