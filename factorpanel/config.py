@@ -71,7 +71,7 @@ PANEL_CLIP_COLUMNS = FUNDAMENTAL_FACTORS + ["return", "mom_3m", "mom_6m", "mom_1
 
 @dataclass(frozen=True)
 class Settings:
-    """Run parameters; the defaults are those of the original research setup."""
+    """Run parameters and their defaults."""
 
     min_year: int = 2010
     filings_per_ticker: int = 60

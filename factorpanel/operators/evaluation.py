@@ -117,7 +117,7 @@ def pooled_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float
     if n == 0:
         return [None] * len(qs)
     # Quantile levels go through percent and back, as pandas computes them, so an
-    # edge lands on the same side of a tied score as in the original analysis.
+    # edge lands on the same side of a tied score as a pandas quantile does.
     qs = [float(np.true_divide(np.float64(q) * 100, 100)) for q in qs]
     ranks = sorted({k for q in qs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
     aggs = [F.expr(f"percentile_disc({(k + 0.5) / n!r}) WITHIN GROUP (ORDER BY `{col}`)")

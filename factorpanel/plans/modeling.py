@@ -1,8 +1,8 @@
 """Model stages: training and ranking (stage 7) and the out-of-sample backtest (stage 8).
 
 The assembled frames are stored once per run, so every fit of a search reads
-Parquet instead of recomputing the panel.  The defaults reproduce the
-original search (50 trials of 200-600 trees over three inner folds); the
+Parquet instead of recomputing the panel.  The defaults run the full
+search (50 trials of 200-600 trees over three inner folds); the
 registered queries that fit on the whole training history use
 ``QUICK_SEARCH``, a small budget that keeps a local run to minutes.
 """
