@@ -8,7 +8,6 @@ step of the pipeline on the whole tables.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from factorpanel.operators import crosssection as cs
 from factorpanel.operators import evaluation as ev
 from factorpanel.operators import joins, panel, text, timeseries
 from factorpanel.plans.stages import PanelRun
-from factorpanel.sources import directory, filings, quotes
+from factorpanel.sources import filings
 
 SETTINGS = Settings()
 
