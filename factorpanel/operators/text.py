@@ -120,6 +120,66 @@ def score_texts(df: DataFrame, text: str, lookups: dict[str, dict], out: str = "
             .drop("__tok", "__val", "__boost", "__neg", "__but", "__n", "__s"))
 
 
+def score_texts_joined(df: DataFrame, text: str, lexicon: DataFrame, key: Sequence[str],
+                       out: str = "score", alpha: float = 15.0) -> DataFrame:
+    """``score_texts`` for lexicons too large to inline: the same rules as a join.
+
+    Tokens are exploded with their positions and joined to the lexicon (the
+    optimizer broadcasts it when small and shuffles otherwise), keeping only
+    lexicon hits and 'but'.  Each hit reads the boosters and negators among the
+    three preceding positions through a range window over the document's hits,
+    so only hits are shuffled, by document.  ``key`` must identify a row.
+    """
+    key = list(key)
+    lex = lexicon.groupBy("token").agg(
+        F.max(F.when(F.col("kind") == "finance", F.col("valence"))).alias("__fin"),
+        F.max(F.when(F.col("kind") == "base", F.col("valence"))).alias("__base"),
+        F.max(F.when(F.col("kind") == "booster", F.col("valence"))).alias("__boost"),
+        F.max((F.col("kind") == "negator").cast("int")).alias("__neg"))
+    docs = df.select(*key, F.col(text).alias("__text"))
+    hits = (docs.select(*key, F.posexplode(tokens(F.col("__text"))).alias("__pos", "token"))
+            .join(lex, "token", "left")
+            .where(F.col("__fin").isNotNull() | F.col("__base").isNotNull()
+                   | F.col("__boost").isNotNull() | (F.col("__neg") == 1)
+                   | (F.col("token") == "but")))
+    doc_w = Window.partitionBy(*key)
+    near = Window.partitionBy(*key).orderBy("__pos").rangeBetween(-3, -1)
+    staged = hits.select(
+        *key, "__pos", F.coalesce("__fin", "__base").alias("__v"),
+        F.min(F.when(F.col("token") == "but", F.col("__pos"))).over(doc_w).alias("__but"),
+        F.collect_list(F.struct(F.col("__pos").alias("p"),
+                                F.coalesce("__boost", F.lit(0.0)).alias("b"),
+                                F.coalesce("__neg", F.lit(0)).alias("n"))).over(near)
+        .alias("__near"))
+    damp = {1: 1.0, 2: 0.95, 3: 0.9}
+
+    def weight(x):
+        d = F.col("__pos") - x["p"]
+        return x["b"] * F.when(d == 1, damp[1]).when(d == 2, damp[2]).otherwise(damp[3])
+    b = F.aggregate("__near", F.lit(0.0), lambda acc, x: acc + weight(x))
+    n_neg = F.aggregate("__near", F.lit(0), lambda acc, x: acc + x["n"])
+    v = F.col("__v")
+    v1 = (v + F.when(v < 0, -b).otherwise(b)) * F.pow(F.lit(-0.74), n_neg)
+    but = F.col("__but")
+    v2 = (F.when(but.isNotNull() & (F.col("__pos") < but), v1 * 0.5)
+          .when(but.isNotNull() & (F.col("__pos") > but), v1 * 1.5).otherwise(v1))
+    sums = staged.where(v.isNotNull()).groupBy(*key).agg(F.sum(v2).alias("__s"))
+    short = F.coalesce(F.length(strip_ws(F.col(text))), F.lit(0)) < 5
+    s_col = F.coalesce(F.col("__s"), F.lit(0.0))
+    score = F.round(s_col / F.sqrt(s_col * s_col + F.lit(alpha)), 4)
+    return (df.join(sums, key, "left")
+            .withColumn(out, F.when(short, F.lit(0.0)).otherwise(score)).drop("__s"))
+
+
+def score_with_lexicon(df: DataFrame, text: str, lexicon: DataFrame, key: Sequence[str],
+                       out: str = "score") -> DataFrame:
+    """Scores with inlined lookups when the lexicon is within the inline bound, else
+    with the join formulation."""
+    if lexicon.count() <= MAX_INLINE_LOOKUP:
+        return score_texts(df, text, lexicon_lookups(lexicon), out)
+    return score_texts_joined(df, text, lexicon, key, out)
+
+
 def sentiment_label(score: Column, threshold: float = 0.05) -> Column:
     return (F.when(score > threshold, "positive").when(score < -threshold, "negative")
             .otherwise("neutral"))

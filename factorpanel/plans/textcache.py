@@ -51,9 +51,7 @@ def score_kept_filings(kept: DataFrame, cache: DataFrame, item_codes: DataFrame,
     """One scored row per kept filing: its cached text when non-empty (source
     'text'), else its item-code words (source 'items'); the scored text is kept
     for the topic model."""
-    from factorpanel.operators.text import (
-        items_text_table, lexicon_lookups, score_texts, sentiment_label,
-    )
+    from factorpanel.operators.text import items_text_table, score_with_lexicon, sentiment_label
     items = items_text_table(kept, item_codes)
     joined = (kept.select("ticker", "accession", "date", "items")
               .join(cache.withColumnRenamed("text", "__cached"), "accession", "left")
@@ -63,7 +61,8 @@ def score_kept_filings(kept: DataFrame, cache: DataFrame, item_codes: DataFrame,
         "ticker", "date", "items", "accession",
         F.when(real, F.col("__cached")).otherwise(F.col("__items")).alias("scored_text"),
         F.when(real, "text").otherwise("items").alias("score_source"))
-    scored = score_texts(staged, "scored_text", lexicon_lookups(lexicon), "sentiment_score")
+    scored = score_with_lexicon(staged, "scored_text", lexicon, ["ticker", "accession"],
+                                "sentiment_score")
     return scored.select("ticker", "date", "items", "accession",
                          sentiment_label(F.col("sentiment_score")).alias("sentiment_label"),
                          "sentiment_score", "score_source", "scored_text")

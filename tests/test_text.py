@@ -156,3 +156,18 @@ def test_topic_vectors_unit_or_zero(spark):
     for r in topics:
         norm = math.sqrt(sum(r[f"topic_{k}"] ** 2 for k in range(15)))
         assert norm == pytest.approx(1.0, abs=1e-6) or norm == 0.0
+
+
+def test_joined_scoring_equals_inline(spark):
+    lexicon = spark.read.parquet(f"{data_dir()}/sf0.001/lexicon.parquet")
+    cache = spark.read.parquet(f"{data_dir()}/sf0.001/text_cache.parquet")
+    rows = cache.select("accession", "seq", "text").unionByName(
+        spark.createDataFrame([(f"s{i}", i, s) for i, s in enumerate(SENTENCES)],
+                              "accession string, seq long, text string"))
+    inline = text.score_texts(rows, "text", text.lexicon_lookups(lexicon))
+    joined = text.score_texts_joined(rows, "text", lexicon, ["accession", "seq"])
+    a = {(r["accession"], r["seq"]): r["score"] for r in inline.collect()}
+    b = {(r["accession"], r["seq"]): r["score"] for r in joined.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k] == pytest.approx(b[k], abs=1e-9), k
