@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.config import SENTIMENT_COLUMNS, TOPIC_COLUMNS
+from factorpanel.operators.panel import fill_defaults
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str], left_on: str,
@@ -64,7 +65,7 @@ def attach_sentiment(panel: DataFrame, quarterly: DataFrame | None,
         return panel.withColumns({c: F.lit(0.0) for c in cols})
     right = quarterly.select(by, F.col(time).alias("__qdate"), *cols)
     joined = asof_join(panel, right, by, time, "__qdate", cols)
-    return joined.fillna(dict(defaults), subset=cols)
+    return fill_defaults(joined, dict(defaults))
 
 
 def attach_sector(panel: DataFrame, sectors: DataFrame, sector: str = "sector") -> DataFrame:

@@ -110,3 +110,21 @@ def conform_columns(df: DataFrame, keep: Sequence[str] | None = None,
         if name not in df.columns and legacy in df.columns:
             df = df.withColumnRenamed(legacy, name)
     return df.select(*[c for c in keep if c in df.columns]) if keep else df
+
+
+def fill_defaults(df: DataFrame, values: dict[str, float]) -> DataFrame:
+    """Constant fills per column (0 for returns, growth, topics and sentiment, 0.5 for
+    the bullish and bearish shares), applied to the columns present."""
+    present = {c: v for c, v in values.items() if c in df.columns}
+    return df.fillna(present) if present else df
+
+
+def chronological_split(df: DataFrame, train_end, test_start, time: str = "date",
+                        label: str = "fwd_6m_return", out: str = "split") -> DataFrame:
+    """``train`` up to ``train_end``; ``test`` from ``test_start`` with a known label;
+    other rows are left out.  Six-month labels of the last training months reach
+    into the test period."""
+    t = F.col(time)
+    return df.withColumn(out, F.when(t <= F.lit(train_end), "train")
+                         .when((t >= F.lit(test_start)) & F.col(label).isNotNull(), "test")
+                         ).where(F.col(out).isNotNull())

@@ -59,11 +59,9 @@ class ModelRun:
         return self._once("assembled", build)
 
     def split(self) -> DataFrame:
-        tf = self.run.training_frame()
-        return tf.withColumn(
-            "split", F.when(F.col("date") <= F.lit(self.s.train_end), "train")
-            .when((F.col("date") >= F.lit(self.s.test_start)) & F.col("fwd_6m_return").isNotNull(),
-                  "test")).where(F.col("split").isNotNull())
+        from factorpanel.operators.panel import chronological_split
+        return chronological_split(self.run.training_frame(), self.s.train_end,
+                                   self.s.test_start)
 
     def backtest_frames(self) -> tuple[DataFrame, DataFrame, list[str]]:
         """(train, test, names): assembled training rows weighted over themselves and

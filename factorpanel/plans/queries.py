@@ -374,12 +374,8 @@ def time_series_folds(spark, source_dir) -> DataFrame:
 
 
 def _split(run: PanelRun) -> DataFrame:
-    tf = run.training_frame()
-    s = SETTINGS
-    return tf.withColumn("split", F.when(F.col("date") <= F.lit(s.train_end), "train")
-                         .when((F.col("date") >= F.lit(s.test_start))
-                               & F.col("fwd_6m_return").isNotNull(), "test")).where(
-        F.col("split").isNotNull())
+    return panel.chronological_split(run.training_frame(), SETTINGS.train_end,
+                                     SETTINGS.test_start)
 
 
 def chronological_split(spark, source_dir) -> DataFrame:
