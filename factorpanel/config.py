@@ -104,3 +104,21 @@ class Settings:
     search_space: dict = field(default_factory=lambda: {
         "max_iter": (200, 600), "max_depth": (3, 6),
         "learning_rate": (0.02, 0.12), "min_leaf": (10, 60)})
+
+
+# Settings that change the panel stages (1-6); the others only affect the model stages.
+PANEL_FIELDS = ("min_year", "filings_per_ticker", "market_cap_floor", "horizon_months",
+                "winsor_lo", "winsor_hi", "n_topics", "vocabulary_size", "min_df", "max_df",
+                "min_topic_docs", "max_chars", "yoy_periods", "vol_window", "vol_min_periods")
+
+
+def panel_part(settings: Settings) -> Settings:
+    """The settings with every model-only field at its default, so runs that differ
+    only in model settings share their panel stages."""
+    from dataclasses import replace
+    return replace(Settings(), **{f: getattr(settings, f) for f in PANEL_FIELDS})
+
+
+def digest(settings: Settings) -> str:
+    import hashlib
+    return hashlib.sha1(repr(settings).encode()).hexdigest()[:8]

@@ -15,7 +15,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorpanel.config import Settings
+from factorpanel.config import Settings, digest
 from factorpanel.operators import evaluation as ev
 from factorpanel.operators import model as M
 from factorpanel.operators.crosssection import group_zscore
@@ -42,10 +42,22 @@ class ModelRun:
     def __init__(self, run: PanelRun, settings: Settings = FULL):
         self.run, self.s = run, settings
         self.spark: SparkSession = run.spark
+        self.tag = digest(settings)
 
     def _once(self, key, build):
         return self.run._once(f"model:{repr(self.s)}:{key}", build)
 
+    def table(self, name: str) -> str:
+        """Stage-table name for this run's model settings, so runs with other model
+        settings never replace it."""
+        return name if self.s == FULL else f"{name}_{self.tag}"
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        return self.run.store.write(df, self.table(name))
+
+    def path(self, name: str) -> str:
+        return self.run.store.path(self.table(name))
+
     # -- assembled frames -------------------------------------------------------------
     def thin_filtered(self) -> DataFrame:
         return drop_thin_dates(self.run.training_frame(), self.s.min_tickers_per_date)
@@ -55,7 +67,7 @@ class ModelRun:
         def build():
             tf = ev.time_decay_weights(self.thin_filtered(), self.s.half_life_months)
             names = M.feature_names(tf.columns)
-            return self.run.store.write(M.assemble_features(tf, names), "assembled"), names
+            return self.write(M.assemble_features(tf, names), "assembled"), names
         return self._once("assembled", build)
 
     def split(self) -> DataFrame:
@@ -71,9 +83,9 @@ class ModelRun:
             train = ev.time_decay_weights(sp.where(F.col("split") == "train"),
                                           self.s.half_life_months)
             names = M.feature_names(train.columns)
-            tr = self.run.store.write(M.assemble_features(train, names), "backtest_train")
+            tr = self.write(M.assemble_features(train, names), "backtest_train")
             test = sp.where(F.col("split") == "test")
-            te = self.run.store.write(
+            te = self.write(
                 M.assemble_features(test, names, weight=None).join(
                     test.select("ticker", "date", "sector", "fwd_6m_return"), ["ticker", "date"]),
                 "backtest_test")
@@ -84,7 +96,7 @@ class ModelRun:
     def tune(self, rows: DataFrame, names: list[str], tag: str) -> DataFrame:
         """Trials table: settings, mean inner-fold AUC, best flag (ties to the lower trial)."""
         def build():
-            folded = self.run.store.write(
+            folded = self.write(
                 ev.time_series_folds(rows, self.s.inner_folds), f"folds_{tag}")
             trials = M.draw_trials(self.s.trials, self.s.search_space, self.s.seed)
             if folded.isEmpty():
@@ -152,7 +164,7 @@ class ModelRun:
             out = top.select("ticker", "sector", "date", "outperform_prob", "mom_3m", "mom_6m",
                              "roa", "roe", "revenue_yoy", "market_cap", "earnings_quality",
                              "mom_composite", "roic_proxy", F.col("rank").cast("int"))
-            return self.run.store.write(out, "ml_predictions")
+            return self.write(out, "ml_predictions")
         return self._once("ranked", build)
 
     # -- stage 8 --------------------------------------------------------------------------
@@ -163,7 +175,7 @@ class ModelRun:
                 return None
             params = self.best_params(self.tune(train, names, "backtest"))
             model = M.fit_classifier(train, names, params, self.s.seed)
-            model.save(self.run.store.path("backtest_model"))
+            model.save(self.path("backtest_model"))
             return model
         return self._once("backtest_model", build)
 
@@ -180,11 +192,11 @@ class ModelRun:
                                  F.col("label").alias("actual"), "fwd_6m_return")
             classified = ev.classify_predictions(rows, "prob", "actual", self.s.high_confidence,
                                                  self.s.medium_confidence)
-            self.run.store.write(classified.select(
+            self.write(classified.select(
                 "ticker", "sector", "date", F.col("prob").alias("pred_prob"), "pred_class",
                 F.col("actual").cast("int").alias("actual_class"), "fwd_6m_return", "correct"),
                 "backtest_results")
-            return self.run.store.write(classified, "backtest_scored")
+            return self.write(classified, "backtest_scored")
         return self._once("scored_test", build)
 
     def backtest_importance(self) -> DataFrame:
@@ -194,7 +206,7 @@ class ModelRun:
             if model is None:
                 return self.spark.createDataFrame([(n, None) for n in names],
                                                   "feature string, importance double")
-            return self.run.store.write(
+            return self.write(
                 perm_importance(model, test, self.s.importance_repeats, self.s.seed),
                 "backtest_importance")
         return self._once("importance", build)
@@ -219,7 +231,7 @@ def fit_classifier(spark, source_dir) -> DataFrame:
     if rows.isEmpty():
         return spark.createDataFrame([], "ticker string, date date, prob double")
     model = M.fit_classifier(rows, names, FIXED_PARAMS, mr.s.seed)
-    model.save(mr.run.store.path("fixed_model"))
+    model.save(mr.path("fixed_model"))
     return model.score(rows).select("ticker", "date", "prob")
 
 
@@ -262,7 +274,7 @@ def save_model(spark, source_dir) -> DataFrame:
     params = mr.best_params(mr.tune(rows, names, "assembled"))
     model = mr.final_model()
     if model is not None:
-        path = mr.run.store.path("saved_model")
+        path = mr.path("saved_model")
         model.save(path)
         again = M.FittedClassifier.load(spark, path)
         a = model.score(rows).select("ticker", "date", F.col("prob").alias("a"))
@@ -291,7 +303,7 @@ def training_report(mr: ModelRun) -> DataFrame:
     report = (stats.withColumn("__k", k).join(size.withColumn("__k", k), "__k")
               .join(params.withColumn("__k", k), "__k").drop("__k")
               .withColumn("n_features", F.lit(len(names))))
-    report.coalesce(1).write.mode("overwrite").json(mr.run.store.path("training_report.json"))
+    report.coalesce(1).write.mode("overwrite").json(mr.path("training_report.json"))
     return report
 
 
@@ -304,9 +316,9 @@ def train_and_rank(spark, source_dir) -> DataFrame:
     training_report(mr)
     model = mr.final_model()
     if model is not None:
-        model.save(mr.run.store.path("model"))
+        model.save(mr.path("model"))
         rows, _ = mr.assembled()
-        mr.run.store.write(perm_importance(model, rows, mr.s.importance_repeats, mr.s.seed),
+        mr.write(perm_importance(model, rows, mr.s.importance_repeats, mr.s.seed),
                            "training_importance")
     return mr.ranked_predictions()
 
@@ -324,7 +336,7 @@ def backtest(spark, source_dir) -> DataFrame:
                      ("backtest_quintiles", ev.quintile_returns(scored)),
                      ("backtest_curves", ev.cumulative_curves(scored)),
                      ("backtest_histogram", ev.score_histogram(scored))]:
-        mr.run.store.write(df, name)
+        mr.write(df, name)
     model = mr.backtest_model()
     params = json.dumps(asdict(model.params)) if model is not None else "{}"
     report = backtest_report(mr.run.store, scored.where(F.col("prob").isNotNull()),

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from factorpanel.config import (
     FINANCIAL_FIELDS, FUNDAMENTAL_FACTORS, PANEL_CLIP_COLUMNS, PRICE_FACTORS,
-    RELATIVE_BASES, SENTIMENT_COLUMNS, TOPIC_COLUMNS, Settings,
+    RELATIVE_BASES, SENTIMENT_COLUMNS, TOPIC_COLUMNS, Settings, digest, panel_part,
 )
 from factorpanel.session import warehouse_root
 from factorpanel.sources.tables import TableStore, read_table
@@ -54,17 +54,30 @@ class PanelRun:
 
     With ``reuse`` (the default), runs in the same Spark application over the
     same folder, store and settings share their stored stages; pass
-    ``reuse=False`` to rebuild every stage.
+    ``reuse=False`` to rebuild every stage (the rebuilt stages are then the
+    ones later runs share).
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  settings: Settings | None = None, reuse: bool = True):
         self.spark = spark
         self.source_dir = source_dir
-        self.store = store or TableStore(spark, warehouse_root(spark, source_dir))
         self.settings = settings or Settings()
-        key = (spark.sparkContext.applicationId, self.store.root, repr(self.settings))
-        self._memo: dict[str, object] = _SHARED.setdefault(key, {}) if reuse else {}
+        panel = panel_part(self.settings)
+        if store is None:
+            root = warehouse_root(spark, source_dir)
+            store = TableStore(spark, root if panel == Settings() else f"{root}/p-{digest(panel)}")
+        self.store = store
+        key = (spark.sparkContext.applicationId, self.store.root, repr(panel))
+        if reuse:
+            self._memo: dict[str, object] = _SHARED.setdefault(key, {})
+        else:
+            # A rebuilding run replaces the tables in the store, so it also becomes the
+            # shared state: later runs must not hold frames over replaced files.
+            self._memo = {}
+            for other in [k for k in _SHARED if k[:2] == key[:2]]:
+                del _SHARED[other]
+            _SHARED[key] = self._memo
         # Stage tables to read from the store, when present, instead of rebuilding.
         self.use_stored: set[str] = set()
 
