@@ -424,13 +424,21 @@ def value_shares(spark, source_dir) -> DataFrame:
 
 
 def quality_gates(spark, source_dir) -> DataFrame:
-    """The run's stop conditions with their measured values."""
+    """The run's stop conditions with their measured values.  Each input is measured
+    directly, so a failing condition shows as a failed gate rather than an error."""
+    from factorpanel.config import FINANCIAL_FIELDS
     from factorpanel.operators.profile import quality_gates as gates
-    run = _run(spark, source_dir)
+    from factorpanel.plans.stages import PANEL_COLUMNS, StageFailed
     from factorpanel.sources.xbrl import pivot_financials
-    from factorpanel.config import FINANCIAL_FIELDS
+    run = _run(spark, source_dir)
     fin = pivot_financials(run.fact_points(), FINANCIAL_FIELDS)
-    return gates(fin, run.kept_filings(), run.model_dataset())
+    kept = filings.cap_filings(run.landed("filings"), run.universe(),
+                               SETTINGS.filings_per_ticker, SETTINGS.min_year)
+    try:
+        dataset = run.model_dataset()
+    except StageFailed:
+        dataset = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in PANEL_COLUMNS))
+    return gates(fin, kept, dataset)
 
 
 # -- flagship -----------------------------------------------------------------------------
