@@ -2,7 +2,7 @@
 
 Filing lists are the largest landed table, and one structured-note issuer can
 own a large share of it.  Filters run first (they reach the Parquet scan),
-exact copies are removed by a partial aggregate on (cik, accession), and the
+exact copies are removed by a partial hash aggregate, and the
 per-ticker numbering uses bucketed positions (by filing month) so the hot
 issuer is spread over many tasks.  Capping uses a row-number limit, which
 Spark evaluates as a partial top-n before the shuffle.
@@ -22,20 +22,20 @@ KEPT_COLUMNS = ["ticker", "cik", "accession", "date", "items", "primary_document
 
 def _qualifying_8k(filings: DataFrame, universe: DataFrame, min_year: int) -> DataFrame:
     year = F.expr("try_cast(substring(filing_date, 1, 4) as int)")
+    # Rows equal in (cik, accession) are copies, so a distinct over the kept columns
+    # removes them with a hash aggregate that combines partially before the shuffle.
     picked = (filings
               .select("accession", "cik", "form", "filing_date", "accepted_at", "items",
                       "primary_document")
               .where((F.col("form") == "8-K") & (year >= min_year))
-              .groupBy("cik", "accession")
-              .agg(F.first(F.struct("filing_date", "accepted_at", "items",
-                                    "primary_document")).alias("f")))
+              .drop("form").distinct())
     tickers = universe.select("ticker", F.col("cik").cast("long").alias("cik"))
     return picked.join(tickers, "cik").select(
         "ticker", "cik", F.coalesce("accession", F.lit("")).alias("accession"),
-        F.try_to_date("f.filing_date").alias("date"),
-        F.coalesce("f.items", F.lit("")).alias("items"),
-        F.coalesce("f.primary_document", F.lit("")).alias("primary_document"),
-        F.col("f.accepted_at").alias("accepted_at"))
+        F.try_to_date("filing_date").alias("date"),
+        F.coalesce("items", F.lit("")).alias("items"),
+        F.coalesce("primary_document", F.lit("")).alias("primary_document"),
+        "accepted_at")
 
 
 def recent_8k_filings(filings: DataFrame, universe: DataFrame, min_year: int = 2010) -> DataFrame:
