@@ -167,3 +167,28 @@ def test_score_histogram_bins(spark):
 def test_drop_thin_dates(spark):
     df = spark.createDataFrame([("A", 1), ("B", 1), ("C", 2)], "ticker string, date int")
     assert joins.drop_thin_dates(df, 2).count() == 2
+
+
+def test_conform_columns_accepts_legacy_names(spark):
+    df = spark.createDataFrame([("A", 0.1, "S")], "ticker string, fwd_3m_return double, Sector string")
+    out = panel.conform_columns(df, ["ticker", "fwd_6m_return", "sector", "absent"])
+    assert out.columns == ["ticker", "fwd_6m_return", "sector"]
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from factorpanel.sources.tables import union_batches
+    a = spark.createDataFrame([("A", 1.0)], "ticker string, close double")
+    b = spark.createDataFrame([("B", 7)], "ticker string, volume bigint")
+    rows = sorted(union_batches([a, b]).collect())
+    assert [tuple(r) for r in rows] == [("A", 1.0, None), ("B", None, 7)]
+
+
+def test_fill_defaults_and_split(spark):
+    df = spark.createDataFrame([("A", D(2022, 12, 31), None), ("B", D(2023, 1, 31), 0.2),
+                                ("C", D(2023, 1, 31), None)],
+                               "ticker string, date date, fwd_6m_return double")
+    filled = panel.fill_defaults(df, {"fwd_6m_return": 0.0, "absent": 1.0})
+    assert filled.where("fwd_6m_return is null").count() == 0
+    split = {r["ticker"]: r["split"] for r in
+             panel.chronological_split(df, D(2022, 12, 31), D(2023, 1, 1)).collect()}
+    assert split == {"A": "train", "B": "test"}
