@@ -122,6 +122,7 @@ def main_text(html: str) -> str:
     if weights[1:].any():
         chosen = regions == 1 + int(np.argmax(weights[1:]))
     else:  # no element is marked as the article: all from the first cluster to the last
+        core = core[ratio[core] >= smooth.mean() / 4]  # without what smoothing alone lifts beside them
         chosen = np.zeros(len(lines), bool)
         chosen[core[0]:core[-1] + 1] = True
     return "\n".join(lines[i][0] for i in np.flatnonzero(chosen))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from factorpanel.llm.storage import stored
+
 WINDOW = 5
 
 #: Shares of lower-case letters, capitals, white space, digits, punctuation and other characters.
@@ -115,6 +117,7 @@ def quality(docs: DataFrame) -> DataFrame:
     judged = judged.withColumn("base_failed", F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words"))
     ordinary = ((F.col("n_words") < CHARACTER_WORDS) | (F.col("character_distance") <= MAX_CHARACTER_DISTANCE)) & (
         (F.col("n_words") < WORD_WORDS) | (F.col("word_distance") <= MAX_WORD_DISTANCE))
-    return judged.select(
+    # Stored, as a filter on the verdict would otherwise repeat all that it is made of in the plan.
+    return stored(judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ordinary).alias("kept"), "character_distance", "word_distance")
+        (~F.col("base_failed") & ordinary).alias("kept"), "character_distance", "word_distance"), "quality")

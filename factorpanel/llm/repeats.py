@@ -161,9 +161,10 @@ def multikey_order(characters: list[np.ndarray]) -> np.ndarray:
 
 def _sorted_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeats of a bucket as runs of starts, and its least and greatest suffix as edges."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    held = [batch for batch in batches if batch.num_rows]
+    if not held:
         return
+    table = pa.Table.from_batches(held)
     lead, prints, docs, starts = (table.column(c).to_numpy() for c in ("lead", "print", "doc_id", "start"))
     order = multikey_order([lead, prints, docs, starts])
     lead, prints, docs, starts = lead[order], prints[order], docs[order], starts[order]
