@@ -11,29 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factorpanel.llm import jaccard, packing, quality, queries, repeats, toxicity
-from factorpanel.llm.storage import stored
+from factorpanel.llm.storage import rows_with, stored
 from factorpanel.sources.tables import read_table
 
 
-def _matching(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is among those of ``kept``."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi")
-
-
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return _matching(docs, quality.quality(docs).where("kept"))
+    return rows_with(docs, quality.quality(docs).where("kept"))
 
 
 def toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops toxic documents."""
     machine = queries.toxicity_machine(spark, source_dir)
-    return _matching(docs, toxicity.toxicity(docs, machine).where(F.col("score") < queries.TOXIC_FROM))
+    return rows_with(docs, toxicity.toxicity(docs, machine).where(F.col("score") < queries.TOXIC_FROM))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate component."""
-    return _matching(docs, jaccard.near_duplicates(docs).where("doc_id = component_id"))
+    return rows_with(docs, jaccard.near_duplicates(docs).where("doc_id = component_id"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from factorpanel.llm.graph import components
-from factorpanel.llm.storage import stored
+from factorpanel.llm.storage import rows_with, stored
 from factorpanel.llm.textcodes import SHINGLE_WORDS, blocks, shingle_sets
 
 #: Frequent shingles that are kept for the global order. They only speed up the search.
@@ -100,15 +100,19 @@ def _fragments(width: int) -> Callable:
     return fragment
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Of ``pairs`` (a, b, n_a, n_b) those similar enough, their overlap summed over the fragments."""
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = stored(rows_with(texts, ids).mapInArrow(
+        _fragments(width), "doc_id long, fragment int, shingles array<long>"), "sets")
     each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     left = sets.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("shingles_a"))
     right = sets.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("shingles_b"))
     partial = each.join(left, ["a", "fragment"]).join(right, ["b", "fragment"]).select(
         "a", "b", "n_a", "n_b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("common"))
     summed = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
-    return summed.where(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b")
+    return stored(summed.where(F.expr(f"100 * common >= {percent} * (n_a + n_b - common)")).select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
@@ -155,17 +159,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
         return f"{100 + percent} * {x}reach >= {need} AND {100 + percent} * {y}reach >= {need}"
 
     typical = spots.groupBy("shingle").agg(
-        F.min(F.struct((1 - F.col("reach") / F.col("n")).alias("odd"), "doc_id", "n", "reach")).alias("hub"))
+        F.min(F.struct((1 - F.col("reach") / F.col("n")).alias("odd"), "doc_id", "n", "reach", "behind")).alias("hub"))
     first = (spots.join(typical, "shingle").where("doc_id != hub.doc_id").where(paired("", "hub."))
-             .groupBy("doc_id", "n", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a")).count()
+             .groupBy("doc_id", "n", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a"))
+             .agg(F.count("*").alias("count"), F.max(F.greatest("behind", "hub.behind")).alias("rest"))
+             .where(f"{100 + percent} * (count + rest) >= {percent} * (n + n_a)")
              .groupBy(F.col("doc_id").alias("b"), F.col("n").alias("n_b"))
              .agg(F.max(F.struct("count", "a", "n_a")).alias("best"))
              .select("best.a", "b", "best.n_a", "n_b"))
 
-    live = spots.select("doc_id").distinct()
-    sets = stored(texts.join(live, "doc_id").mapInArrow(
-        _fragments(width), "doc_id long, fragment int, shingles array<long>"), "sets")
-    links = stored(_similar(first, sets, percent), "links")
+    links = _similar(first, texts, percent, width)
 
     labels = components(links).withColumnRenamed("id", "doc_id")
     placed = spots.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
@@ -177,7 +180,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
               .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))
               .agg((F.count("*") + F.max(F.greatest("x.behind", "y.behind"))).alias("most"))
               .where(f"{100 + percent} * most >= {percent} * (n_a + n_b)").drop("most"))
-    links = links.union(_similar(second, sets, percent))
+    links = links.union(_similar(second, texts, percent, width))
 
     same = known.join(classes, ["print_a", "print_b"]).where("last_id > class_id AND doc_id > class_id")
     found = components(links.union(same.select(F.col("class_id").alias("a"), F.col("doc_id").alias("b"))))

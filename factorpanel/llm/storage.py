@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factorpanel.session import checkpoint_root
 
@@ -23,3 +23,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = shared_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_with(df: DataFrame, ids: DataFrame, key: str = "doc_id", few: int = 1_000_000) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is in ``ids``, which is stored and counted first.
+
+    At most ``few`` ids are sent to all machines, so that ``df`` stays where it is. More
+    are joined by a shuffle.
+    """
+    ids = stored(ids.select(key).distinct(), "ids")
+    return df.join(F.broadcast(ids) if ids.count() <= few else ids, key, "left_semi")
