@@ -21,9 +21,6 @@ from factorpanel.config import NEUTRAL_ITEMS_TEXT, TOPIC_COLUMNS
 from factorpanel.functions.text import strip_ws
 from factorpanel.operators.crosssection import winsorize
 
-# Lookups above this many entries are not inlined into expressions.
-MAX_INLINE_LOOKUP = 50_000
-
 DOC_KEY = ["ticker", "accession"]
 
 
@@ -48,12 +45,7 @@ def items_text_table(items_values: DataFrame, item_codes: DataFrame,
 
 # -- lexicon sentiment ------------------------------------------------------------------
 def lexicon_lookups(lexicon: DataFrame) -> dict[str, dict]:
-    """Collects the lexicon as lookups after checking its size (a lexicon is a fixed
-    word list, not data that grows with the corpus)."""
-    n = lexicon.count()
-    if n > MAX_INLINE_LOOKUP:
-        raise ValueError(f"lexicon of {n} entries exceeds the inline lookup bound "
-                         f"{MAX_INLINE_LOOKUP}")
+    """A short word list as lookups for ``score_texts``, which scans them for each token."""
     rows = lexicon.select("token", "valence", "kind").collect()
     out: dict[str, dict] = {"finance": {}, "base": {}, "booster": {}, "negator": {}}
     for r in rows:
@@ -122,7 +114,7 @@ def score_texts(df: DataFrame, text: str, lookups: dict[str, dict], out: str = "
 
 def score_texts_joined(df: DataFrame, text: str, lexicon: DataFrame, key: Sequence[str],
                        out: str = "score", alpha: float = 15.0) -> DataFrame:
-    """``score_texts`` for lexicons too large to inline: the same rules as a join.
+    """The rules of ``score_texts`` as a join, for a lexicon of any size.
 
     Tokens are exploded with their positions and joined to the lexicon (the
     optimizer broadcasts it when small and shuffles otherwise), keeping only
@@ -173,10 +165,7 @@ def score_texts_joined(df: DataFrame, text: str, lexicon: DataFrame, key: Sequen
 
 def score_with_lexicon(df: DataFrame, text: str, lexicon: DataFrame, key: Sequence[str],
                        out: str = "score") -> DataFrame:
-    """Scores with inlined lookups when the lexicon is within the inline bound, else
-    with the join formulation."""
-    if lexicon.count() <= MAX_INLINE_LOOKUP:
-        return score_texts(df, text, lexicon_lookups(lexicon), out)
+    """Scores by a join with the lexicon."""
     return score_texts_joined(df, text, lexicon, key, out)
 
 
@@ -194,21 +183,12 @@ def term_counts(docs: DataFrame, stop_words: DataFrame, key: Sequence[str] = DOC
     Documents are hash-partitioned by key once, so the per-(document, term)
     count and every later per-document window reuse that partitioning.
     """
-    n_stop = stop_words.count()
-    if n_stop > MAX_INLINE_LOOKUP:
-        raise ValueError(f"stop list of {n_stop} words exceeds the inline lookup bound")
-    stops = {r["word"]: 1.0 for r in stop_words.select("word").collect()}
-    stop_map = _map_literal(stops)
-    toks = F.filter(F.regexp_extract_all(F.lower(F.col(text)), F.lit(r"(?U)\w{2,}"), 0),
-                    lambda t: F.try_element_at(stop_map, t).isNull())
-    staged = docs.repartition(*key).select(*key, toks.alias("__t"))
-    n = F.size("__t")
-    pairs = F.zip_with(F.slice("__t", 1, F.greatest(n - 1, F.lit(0))),
-                       F.slice("__t", 2, F.greatest(n - 1, F.lit(0))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    terms = staged.select(*key, F.explode(F.concat("__t", F.when(n > 1, pairs)
-                                                   .otherwise(F.array().cast("array<string>"))))
-                          .alias("term"))
+    found = docs.repartition(*key).select(*key, F.posexplode(F.regexp_extract_all(
+        F.lower(F.col(text)), F.lit(r"(?U)\w{2,}"), 0)).alias("__pos", "word"))
+    kept = found.join(stop_words.select("word").distinct(), "word", "left_anti")
+    after = F.lead("word").over(Window.partitionBy(*key).orderBy("__pos"))
+    pairs = kept.select(*key, F.array("word", F.concat("word", F.lit(" "), after)).alias("__t"))
+    terms = pairs.select(*key, F.explode(F.array_compact("__t")).alias("term"))
     return terms.groupBy(*key, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 

@@ -1,16 +1,14 @@
 """Model stages: training and ranking (stage 7) and the out-of-sample backtest (stage 8).
 
 The assembled frames are stored once per run, so every fit of a search reads
-Parquet instead of recomputing the panel.  The defaults run the full
-search (50 trials of 200-600 trees over three inner folds); the
-registered queries that fit on the whole training history use
-``QUICK_SEARCH``, a small budget that keeps a local run to minutes.
+Parquet instead of recomputing the panel.  Stage 7 searches its settings (50 trials
+of 200-600 trees over three inner folds).  The backtest fits with fixed settings.
 """
 
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +22,8 @@ from factorpanel.operators.joins import drop_thin_dates
 from factorpanel.plans.stages import PanelRun
 
 FULL = Settings()
-# A small search for whole-history fits in local runs: a few trials of short
-# boosting runs.  Library callers pass their own settings for the full search.
-QUICK_SEARCH = replace(FULL, trials=3, search_space={
-    "max_iter": (20, 40), "max_depth": (3, 4), "learning_rate": (0.05, 0.12),
-    "min_leaf": (10, 60)})
-
+#: Settings of the backtest's model.
+BACKTEST_PARAMS = M.TreeParams(max_iter=200, max_depth=3, learning_rate=0.05, min_leaf=20)
 FIXED_PARAMS = M.TreeParams(max_iter=40, max_depth=3, learning_rate=0.1, min_leaf=20)
 
 TRIAL_SCHEMA = ("trial int, max_iter int, max_depth int, learning_rate double, min_leaf int, "
@@ -173,8 +167,7 @@ class ModelRun:
             train, _, names = self.backtest_frames()
             if train.isEmpty():
                 return None
-            params = self.best_params(self.tune(train, names, "backtest"))
-            model = M.fit_classifier(train, names, params, self.s.seed)
+            model = M.fit_classifier(train, names, BACKTEST_PARAMS, self.s.seed)
             model.save(self.path("backtest_model"))
             return model
         return self._once("backtest_model", build)
@@ -247,21 +240,21 @@ def walk_forward_cv(spark, source_dir) -> DataFrame:
     return _model_run(spark, source_dir).walk_forward_cv()
 
 
-def score_model(spark, source_dir) -> DataFrame:
-    """Fit on training rows up to the train end and score every test row."""
-    scored = _model_run(spark, source_dir, QUICK_SEARCH).scored_test()
+def score_fixed_model(spark, source_dir) -> DataFrame:
+    """Fit with fixed settings on training rows up to the train end and score every test row."""
+    scored = _model_run(spark, source_dir).scored_test()
     return scored.select("ticker", "date", "sector", "prob", F.col("actual").cast("int"),
                          "fwd_6m_return")
 
 
-def permutation_importance(spark, source_dir) -> DataFrame:
+def fixed_model_importance(spark, source_dir) -> DataFrame:
     """Mean accuracy drop per shuffled feature on the test rows, ten seeded repeats."""
-    return _model_run(spark, source_dir, QUICK_SEARCH).backtest_importance()
+    return _model_run(spark, source_dir).backtest_importance()
 
 
-def top_features(spark, source_dir, k: int = 15) -> DataFrame:
+def fixed_model_top_features(spark, source_dir, k: int = 15) -> DataFrame:
     """The k most important features of the backtest model."""
-    imp = permutation_importance(spark, source_dir)
+    imp = fixed_model_importance(spark, source_dir)
     return ev.top_k_per_group(imp.withColumn("__g", F.lit(1)), "importance", "__g", k,
                               "feature").select(F.col("rank").cast("int"), "feature", "importance")
 
@@ -312,7 +305,11 @@ def train_and_rank(spark, source_dir) -> DataFrame:
     store the model with its feature order, measure importance on the training rows,
     write the training report, then rank the latest date's tickers and keep the top
     five per sector (table ``ml_predictions``)."""
-    mr = _model_run(spark, source_dir)
+    return run_training(_model_run(spark, source_dir))
+
+
+def run_training(mr: ModelRun) -> DataFrame:
+    """Stage 7 on a given run."""
     training_report(mr)
     model = mr.final_model()
     if model is not None:
@@ -326,8 +323,12 @@ def train_and_rank(spark, source_dir) -> DataFrame:
 def backtest(spark, source_dir) -> DataFrame:
     """Stage 8: fit up to the train end, score the test years and report the
     out-of-sample ranking metrics as one row."""
+    return run_backtest(_model_run(spark, source_dir))
+
+
+def run_backtest(mr: ModelRun) -> DataFrame:
+    """Stage 8 on a given run."""
     from factorpanel.plans.reports import backtest_report
-    mr = _model_run(spark, source_dir, QUICK_SEARCH)
     scored = mr.scored_test()
     mr.backtest_importance()
     for name, df in [("backtest_by_year", ev.metrics_by_group(scored, F.year("date"), 50,
@@ -347,4 +348,5 @@ def backtest(spark, source_dir) -> DataFrame:
     k = F.lit(1)
     return (report.withColumn("__k", k)
             .join(summary.select("periods", "n", "verdict").withColumn("__k", k), "__k")
-            .drop("__k").withColumn("snapshot_picks", F.lit(snap.count()).cast("long")))
+            .join(snap.withColumnRenamed("date", "snapshot_date").withColumn("__k", k), "__k", "left")
+            .drop("__k"))

@@ -424,11 +424,11 @@ def value_shares(spark, source_dir) -> DataFrame:
 
 
 def quality_gates(spark, source_dir) -> DataFrame:
-    """The run's stop conditions with their measured values.  Each input is measured
-    directly, so a failing condition shows as a failed gate rather than an error."""
+    """The run's stop conditions with their measured values (table ``quality_gates``).
+    Once they are stored, a failed gate stops the run with an error."""
     from factorpanel.config import FINANCIAL_FIELDS
-    from factorpanel.operators.profile import quality_gates as gates
-    from factorpanel.plans.stages import PANEL_COLUMNS, StageFailed
+    from factorpanel.operators.profile import enforce_gates, quality_gates as gates
+    from factorpanel.plans.stages import StageFailed
     from factorpanel.sources.xbrl import pivot_financials
     run = _run(spark, source_dir)
     fin = pivot_financials(run.fact_points(), FINANCIAL_FIELDS)
@@ -437,8 +437,10 @@ def quality_gates(spark, source_dir) -> DataFrame:
     try:
         dataset = run.model_dataset()
     except StageFailed:
-        dataset = spark.createDataFrame([], ", ".join(f"`{c}` string" for c in PANEL_COLUMNS))
-    return gates(fin, kept, dataset)
+        dataset = spark.createDataFrame([], "ticker string")  # no panel, so no label
+    rows = run.store.write(gates(fin, kept, dataset), "quality_gates")
+    enforce_gates(rows)
+    return rows
 
 
 # -- flagship -----------------------------------------------------------------------------

@@ -88,11 +88,11 @@ def test_training_stage_with_low_thin_date_threshold(spark):
     """The stage-7 path end to end on sf0.01 with a threshold its few tickers meet."""
     from dataclasses import replace
 
-    from factorpanel.plans.modeling import QUICK_SEARCH, ModelRun
+    from factorpanel.plans.modeling import FULL, ModelRun
     from factorpanel.plans.stages import PanelRun
 
     from conftest import data_dir
-    settings = replace(QUICK_SEARCH, min_tickers_per_date=5, trials=2, outer_folds=3,
+    settings = replace(FULL, min_tickers_per_date=5, trials=2, outer_folds=3,
                        search_space={"max_iter": (3, 5), "max_depth": (2, 3),
                                      "learning_rate": (0.1, 0.2), "min_leaf": (10, 20)})
     mr = ModelRun(PanelRun(spark, f"{data_dir()}/sf0.01", settings=settings), settings)
