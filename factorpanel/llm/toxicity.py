@@ -112,15 +112,51 @@ def _runs(words: Words, chosen: np.ndarray) -> np.ndarray:
         c = words.letters[words.starts[i]:words.starts[i] + words.lengths[i]]
         for places in PLACES:
             np.add.at(row, _keys(c, places), _factor(places))
-    return rows / _norms(words.lengths[chosen])[:, None]
+    rows /= _norms(words.lengths[chosen])[:, None]
+    return rows
 
 
-def _worst(words: Words, scores: np.ndarray, texts: int) -> np.ndarray:
-    """Index of the highest-scoring word of each text, -1 for texts without words."""
-    worst = np.full(texts, -1)
-    order = np.argsort(scores, kind="stable")
-    worst[words.texts[order]] = order
-    return worst
+@dataclass
+class Vocabulary:
+    """Each distinct word of some texts once, and which texts have it, in the order of the texts."""
+
+    words: Words
+    texts: np.ndarray
+    members: np.ndarray  # index of a word of the text at the same place of ``texts``
+
+    def worst(self, scores: np.ndarray, texts: int) -> np.ndarray:
+        """Place of each text's highest-scoring word in ``members``, -1 for texts without words."""
+        worst = np.full(texts, -1)
+        order = np.argsort(scores[self.members], kind="stable")
+        worst[self.texts[order]] = order
+        return worst
+
+
+def vocabulary_of(texts: Sequence[str]) -> Vocabulary:
+    known: dict[str, int] = {}
+    members = [np.fromiter((known.setdefault(w, len(known)) for w in dict.fromkeys(t.split())), np.int32) for t in texts]
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), [len(m) for m in members])
+    words = words_of(list(known))
+    at = np.full(len(known), -1, np.int32)
+    at[words.texts] = np.arange(len(words.texts))
+    found = at[np.concatenate(members)] if members else at
+    return Vocabulary(words, owners[found >= 0], found[found >= 0])
+
+
+def _first_weights(vocabulary: Vocabulary, y: np.ndarray) -> np.ndarray:
+    """A run weighs as much more often as toxic texts have it."""
+    words, seen = vocabulary.words, np.zeros((2, RUNS))
+    keys = _keys(words.letters, PLACES[0]).astype(np.int64)
+    bounds = np.searchsorted(vocabulary.texts, np.arange(0, len(y) + 100, 100))
+    for a, b in zip(bounds, bounds[1:]):
+        members = vocabulary.members[a:b]
+        counts = words.lengths[members] - ORDER + 1
+        within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        runs = keys[np.repeat(words.starts[members], counts) + within]
+        pairs = np.unique(np.repeat(vocabulary.texts[a:b].astype(np.int64), counts) * RUNS + runs)
+        np.add.at(seen, (y[pairs // RUNS], pairs % RUNS), 1)
+    clean, foul = (seen + 0.5) / (np.array([(y == 0).sum(), (y == 1).sum()])[:, None] + 1)
+    return np.log(foul / clean)
 
 
 def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
@@ -160,34 +196,25 @@ def train(texts: Sequence[str], toxic: Sequence[int], seed: int = 7) -> Machine:
     if len(y) == 0 or y.min() == y.max():
         share = min(max(float(y.mean()) if len(y) else 0.0, 0.01), 0.99)
         return Machine(np.zeros(RUNS), 0.0, float(np.log(share / (1 - share))))
-    rng, words = np.random.default_rng(seed), words_of(texts)
-    # To begin with, a run weighs as much more often as toxic texts have it.
-    keys = _keys(words.letters, PLACES[0])
-    starts = np.concatenate([np.arange(s, s + n - ORDER + 1) for s, n in zip(words.starts, words.lengths)])
-    pairs = np.unique(np.repeat(words.texts, words.lengths - ORDER + 1).astype(np.int64) * RUNS + keys[starts])
-    seen = np.zeros((2, RUNS))
-    np.add.at(seen, (y[pairs // RUNS], pairs % RUNS), 1)
-    counts = np.array([(y == 0).sum(), (y == 1).sum()])[:, None]
-    clean, foul = (seen + 0.5) / (counts + 1)
-    weights = np.log(foul / clean)
-
-    negatives = rng.choice(len(words.starts), min(2 * LANDMARKS, len(words.starts)), replace=False)
-    negatives = negatives[y[words.texts[negatives]] == 0]
+    rng, vocabulary = np.random.default_rng(seed), vocabulary_of(texts)
+    words, weights = vocabulary.words, _first_weights(vocabulary, y)
+    negatives = rng.choice(len(vocabulary.members), min(2 * LANDMARKS, len(vocabulary.members)), replace=False)
+    negatives = negatives[y[vocabulary.texts[negatives]] == 0]
     for _ in range(ROUNDS):
-        worst = _worst(words, margins(words, weights), len(texts))
+        worst = vocabulary.worst(margins(words, weights), len(texts))
         positives = worst[(y == 1) & (worst >= 0)]
         negatives = np.unique(np.concatenate([negatives, worst[(y == 0) & (worst >= 0)]]))
         half = [rng.choice(c, min(LANDMARKS // 2, len(c)), replace=False) for c in (positives, negatives)]
-        landmarks = _runs(words, np.concatenate(half))
+        landmarks = _runs(words, vocabulary.members[np.concatenate(half)])
         values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
         kept = values > 1e-4 * values.max()
-        span = (vectors[:, kept] / np.sqrt(values[kept])).T @ landmarks
-        examples = np.concatenate([positives, negatives])
-        x = np.concatenate([_runs(words, part) @ span.T for part in np.array_split(examples, len(examples) // 200 + 1)])
-        v = _svm(x, np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))]))
-        weights = v[:-1] @ span
+        span = vectors[:, kept] / np.sqrt(values[kept])
+        examples = vocabulary.members[np.concatenate([positives, negatives])]
+        x = np.concatenate([_runs(words, part) @ landmarks.T for part in np.array_split(examples, len(examples) // 50 + 1)])
+        v = _svm(x @ span, np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))]))
+        weights = ((span @ v[:-1]).astype(np.float32) @ landmarks).astype(np.float64)
     worst = np.full(len(texts), -2.0)
-    np.maximum.at(worst, words.texts, margins(words, weights))
+    np.maximum.at(worst, vocabulary.texts, margins(words, weights)[vocabulary.members])
     # Halfway between the best cut and certainty on either side; the cut itself scores 0.3.
     cuts = np.unique(worst)
     mistakes = [((worst >= c) != (y == 1)).sum() for c in cuts]
