@@ -2,7 +2,7 @@
 
 ``PanelRun`` binds a session, a folder of landed tables and a table store.
 Each stage method computes its table from upstream stages, stores it
-(replacing the previous version) and returns the stored table, memoized for
+(as a new version) and returns the stored table, memoized for
 the rest of the run.  Storing cuts the lineage: downstream plans start from
 Parquet scans, so a lost executor recomputes at most one stage, and the
 optimizer prunes stored columns and pushes filters into the scans.
@@ -25,7 +25,7 @@ from factorpanel.config import (
     RELATIVE_BASES, SENTIMENT_COLUMNS, TOPIC_COLUMNS, Settings, digest, panel_part,
 )
 from factorpanel.session import warehouse_root
-from factorpanel.sources.tables import TableStore, read_table
+from factorpanel.sources.tables import TableStore, input_state, read_table
 
 
 class StageFailed(RuntimeError):
@@ -37,7 +37,7 @@ PANEL_COLUMNS = (["ticker", "date", "close", "volume"] + PRICE_FACTORS + FUNDAME
                  + TOPIC_COLUMNS + ["fwd_6m_return"])
 
 
-# Stage results shared by the runs of one application over the same source folder,
+# Stage results shared by the runs of one application over the same landed files,
 # store and settings: a stage stored once is read back instead of being rebuilt.
 _SHARED: dict[tuple, dict[str, object]] = {}
 
@@ -53,7 +53,7 @@ class PanelRun:
     """One run of the panel stages over a folder of landed tables.
 
     With ``reuse`` (the default), runs in the same Spark application over the
-    same folder, store and settings share their stored stages; pass
+    same landed files, store and settings share their stored stages; pass
     ``reuse=False`` to rebuild every stage (the rebuilt stages are then the
     ones later runs share).
     """
@@ -68,16 +68,11 @@ class PanelRun:
             root = warehouse_root(spark, source_dir)
             store = TableStore(spark, root if panel == Settings() else f"{root}/p-{digest(panel)}")
         self.store = store
-        key = (spark.sparkContext.applicationId, self.store.root, repr(panel))
-        if reuse:
-            self._memo: dict[str, object] = _SHARED.setdefault(key, {})
-        else:
-            # A rebuilding run replaces the tables in the store, so it also becomes the
-            # shared state: later runs must not hold frames over replaced files.
-            self._memo = {}
-            for other in [k for k in _SHARED if k[:2] == key[:2]]:
-                del _SHARED[other]
-            _SHARED[key] = self._memo
+        key = (spark.sparkContext.applicationId, self.store.root, repr(panel), source_dir,
+               input_state(spark, source_dir))
+        if not reuse:
+            _SHARED.pop(key, None)
+        self._memo: dict[str, object] = _SHARED.setdefault(key, {})
         # Stage tables to read from the store, when present, instead of rebuilding.
         self.use_stored: set[str] = set()
 
@@ -137,10 +132,7 @@ class PanelRun:
             quotes = self.landed("daily_quotes", ["ticker", "trade_date", "close", "volume",
                                                   "loaded_at"])
             state = self.store.read_or_none("price_state")
-            merged = merge_deliveries(state, quotes)
-            if state is not None:
-                merged = merged.checkpoint()
-            return self.store.write(merged, "price_state")
+            return self.store.write(merge_deliveries(state, quotes), "price_state")
         return self._once("price_state", build)
 
     def prices(self) -> DataFrame:

@@ -56,11 +56,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the stage tables derived from one folder of landed tables.
 
-    ``factorpanel.warehouse`` overrides the location; otherwise the tables sit
+    ``spark.factorpanel.warehouse`` overrides the location; otherwise the tables sit
     in the shared checkpoint folder, one subfolder per source folder so runs
     over different inputs never overwrite each other.
     """
-    explicit = spark.conf.get("factorpanel.warehouse", None)
+    explicit = spark.conf.get("spark.factorpanel.warehouse", None)
     base = explicit.rstrip("/") if explicit else checkpoint_root(spark) + "/tables"
     tag = os.path.basename(os.path.normpath(source_dir)) or "root"
     digest = hashlib.sha1(os.path.normpath(source_dir).encode()).hexdigest()[:10]

@@ -1,18 +1,19 @@
 """Reading landed tables and storing stage tables.
 
 A landed table is one Parquet dataset ``<source_dir>/<name>.parquet``.  Stage
-tables are Parquet datasets under a warehouse folder; a write replaces the
-table unless an append is asked for.  Writing a stage and reading it back also
-cuts the lineage, so a lost executor only recomputes from the last stored
-stage.
+tables are Parquet datasets under a warehouse folder; a write makes a new
+version of the table unless an append is asked for.  Writing a stage and reading
+it back also cuts the lineage, so a lost executor only recomputes from the last
+stored stage.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
@@ -35,8 +36,29 @@ def union_batches(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
+def input_state(spark: SparkSession, source_dir: str) -> str:
+    """Names, times, sizes and file counts of the landed tables.
+
+    It changes when a table is replaced or gets more files, and takes two calls per
+    table to the file system, however many files a table has.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    tables = []
+    for table in files.listStatus(folder):
+        held = files.getContentSummary(table.getPath())
+        tables.append((table.getPath().getName(), table.getModificationTime(), held.getLength(),
+                       held.getFileCount()))
+    return repr(sorted(tables))
+
+
 class TableStore:
-    """Stage tables kept as Parquet datasets under one root folder."""
+    """Stage tables kept as Parquet datasets under one root folder.
+
+    Each write goes to a folder of its own, so a frame over an earlier version stays
+    readable.  Readers take the newest version that Spark has marked as complete, which
+    makes a write that was stopped half-way invisible.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -45,24 +67,44 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def newest(self, name: str) -> str | None:
+        """Folder of the newest complete version of ``name``."""
+        make = self.spark._jvm.org.apache.hadoop.fs.Path
+        folder = make(self.path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return None
+        for version in sorted((str(f.getPath()) for f in files.listStatus(folder)), reverse=True):
+            if files.exists(make(f"{version}/_SUCCESS")):
+                return version
+        return None
+
     def write(self, df: DataFrame, name: str, mode: str = "overwrite",
               partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Replaces (or appends to) ``name`` and returns the stored table."""
-        writer = df.write.mode(mode)
+        """Stores a new version of ``name`` and returns it.
+
+        Mode "append" adds rows to the newest version instead, and "partitions" replaces
+        those of its partitions that ``df`` has rows of.
+        """
+        current = self.newest(name) if mode in ("append", "partitions") else None
+        path = current or f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        writer = df.write.mode("append" if mode == "append" else "overwrite")
+        if mode == "partitions" and current:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        return self.read(name)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        stored = self.read_or_none(name)
+        if stored is None:
+            raise FileNotFoundError(f"no complete version of {name} under {self.root}")
+        return stored
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-            return True
-        except AnalysisException:
-            return False
+        return self.newest(name) is not None
 
     def read_or_none(self, name: str) -> DataFrame | None:
-        return self.read(name) if self.exists(name) else None
+        path = self.newest(name)
+        return None if path is None else self.spark.read.parquet(path)

@@ -21,7 +21,7 @@ def spark():
     })
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fp-test-ckpt-"))
-    session.conf.set("factorpanel.warehouse", tempfile.mkdtemp(prefix="fp-test-wh-"))
+    session.conf.set("spark.factorpanel.warehouse", tempfile.mkdtemp(prefix="fp-test-wh-"))
     yield session
     session.stop()
 
