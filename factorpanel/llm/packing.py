@@ -15,8 +15,8 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
@@ -27,6 +27,8 @@ from factorpanel.llm.storage import stored
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Documents of which a group is made, which bounds a task's memory.
 GROUP_DOCUMENTS = 8192
+#: Tokens after which a task hands on what it has.
+BATCH_TOKENS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -42,23 +44,31 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _batch(docs: list, rows: list[tuple], ids: list) -> pa.RecordBatch:
+    columns = np.array(rows, np.int64).reshape(-1, 4).T
+    return pa.RecordBatch.from_arrays(
+        [pa.array(docs, pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in columns),
+         pa.array(ids, pa.list_(pa.int32()))],
+        ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+
+
 def _pieces(file: str, capacity: int, end_id: int, with_ids: bool) -> Callable:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_level_encoding(SparkFiles.get(file))
         for batch in batches:
-            docs, rows, ids = [], [], []
+            docs, rows, ids, held = [], [], [], 0
             for doc, text in zip(batch.column(0), batch.column(1)):
                 tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
                 for start in range(0, len(tokens), capacity):
                     piece = tokens[start:start + capacity]
                     docs.append(doc.as_py())
                     rows.append((start, len(piece), zlib.crc32(piece.tobytes()), len(tokens)))
-                    ids.append(piece.astype(np.int32) if with_ids else None)
-            columns = np.array(rows, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), *(pa.array(np.ascontiguousarray(c)) for c in columns),
-                 pa.array(ids, pa.list_(pa.int32()))],
-                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
+                    ids.append(piece.view(np.int32) if with_ids else None)
+                held += len(tokens)
+                if held >= BATCH_TOKENS:
+                    yield _batch(docs, rows, ids)
+                    docs, rows, ids, held = [], [], [], 0
+            yield _batch(docs, rows, ids)
     return pieces
 
 
@@ -105,12 +115,13 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
     whole = pieces.where(f"length = {capacity}").withColumn(
         "sequence_id", 2 * F.monotonically_increasing_id() + 1).withColumn("offset", F.lit(0).cast("long"))
 
-    def packed(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "ids_crc32"], kind="stable")
-        bins, offsets = first_fit_decreasing(group["length"].to_numpy(), capacity)
-        ids = 2 * ((group["part"].to_numpy(np.int64) << 32) + bins)
-        return group.drop(columns="part").assign(sequence_id=ids, offset=offsets)
+    def packed(group: pa.Table) -> pa.Table:
+        order = pc.sort_indices(group, [("doc_id", "ascending"), ("ids_crc32", "ascending")]).to_numpy()
+        bins, offsets = np.empty((2, len(order)), np.int64)
+        bins[order], offsets[order] = first_fit_decreasing(group["length"].to_numpy()[order], capacity)
+        ids = 2 * ((group["part"].to_numpy() << 32) + bins)
+        return group.drop_columns("part").append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
 
     rest = pieces.where(f"length < {capacity}").withColumn(
-        "part", F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(groups)))
-    return whole.unionByName(rest.groupBy("part").applyInPandas(packed, whole.schema))
+        "part", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
+    return whole.unionByName(rest.groupBy("part").applyInArrow(packed, whole.schema))
