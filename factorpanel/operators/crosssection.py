@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.arith import clip
@@ -71,13 +71,15 @@ def median_fill(df: DataFrame, cols: Sequence[str], by=None) -> DataFrame:
 def sector_median_fill(df: DataFrame, cols: Sequence[str], sector: str = "sector") -> DataFrame:
     """Median fill within the (non-null) sector, falling back to the whole table for
     rows without a sector or whose sector has no value."""
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).first() if cols else None
-    w = Window.partitionBy(sector)
-    return df.withColumns({
-        c: F.coalesce(F.col(c),
-                      F.when(F.col(sector).isNotNull(), F.median(c).over(w)),
-                      F.lit(row[c]).cast("double"))
-        for c in cols})
+    if not cols:
+        return df
+    row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+    # The few sector rows are joined back, so that no sector's rows gather in one task.
+    medians = df.where(F.col(sector).isNotNull()).groupBy(sector).agg(
+        *[F.median(c).alias(f"__m_{c}") for c in cols])
+    return df.join(medians, sector, "left").withColumns({
+        c: F.coalesce(F.col(c), F.col(f"__m_{c}"), F.lit(row[c]).cast("double"))
+        for c in cols}).select(*df.columns)
 
 
 def pct_rank(df: DataFrame, col: str, by, out: str, ascending: bool = True) -> DataFrame:
@@ -118,7 +120,3 @@ def approx_bounds(df: DataFrame, cols: Sequence[str], by, lo: float = 0.01, hi:
         F.percentile_approx("v", F.array(F.lit(lo), F.lit(hi)), accuracy).alias("__b"))
     return agg.select(*group, "factor", "n", F.col("__b")[0].alias("lo"),
                       F.col("__b")[1].alias("hi"))
-
-
-def clip_expr(c: str, bounds: tuple) -> Column:
-    return clip(c, F.lit(bounds[0]).cast("double"), F.lit(bounds[1]).cast("double"))

@@ -259,6 +259,51 @@ def fixed_model_top_features(spark, source_dir, k: int = 15) -> DataFrame:
                               "feature").select(F.col("rank").cast("int"), "feature", "importance")
 
 
+def fit_on_outcomes(frame: DataFrame, settings: Settings, params: M.TreeParams) -> M.FittedClassifier | None:
+    """A classifier fitted on the rows of ``frame`` whose outcome is known, or None without any.
+
+    Dates with too few such rows are left out, unless that leaves none.
+    """
+    labelled = frame.where(F.col("outperforms").isNotNull())
+    train = drop_thin_dates(labelled, settings.min_tickers_per_date)
+    if train.isEmpty():
+        train = labelled
+    if train.isEmpty():
+        return None
+    train = ev.time_decay_weights(train, settings.half_life_months)
+    names = M.feature_names(train.columns)
+    rows = M.assemble_features(train, names).persist()
+    try:
+        return M.fit_classifier(rows, names, params, settings.seed)
+    finally:
+        rows.unpersist()
+
+
+def score_newest_month(frame: DataFrame, model: M.FittedClassifier) -> DataFrame:
+    """ticker, sector, date and prob of all rows of the latest date, whose outcome is still open."""
+    month = frame.where(F.col("date") == F.lit(frame.agg(F.max("date")).first()[0]))
+    rows = M.assemble_features(month, model.names, weight=None)
+    scored = model.score(rows.join(month.select("ticker", "date", "sector"), ["ticker", "date"]))
+    return scored.select("ticker", "sector", "date", "prob")
+
+
+def current_month_picks(spark, source_dir) -> DataFrame:
+    """The five tickers per sector that are likeliest to beat it over the next six months.
+
+    Scores the newest month of the panel by a model with fixed settings. All its scores
+    are stored as table ``current_month_predictions``, and the model beside them.
+    """
+    mr = _model_run(spark, source_dir)
+    frame = mr.run.training_frame(unlabelled=True)
+    model = fit_on_outcomes(frame, mr.s, BACKTEST_PARAMS)
+    if model is None:
+        return spark.createDataFrame([], "sector string, rank int, ticker string, date date, prob double")
+    model.save(mr.path("current_month_model"))
+    scored = mr.write(score_newest_month(frame, model), "current_month_predictions")
+    return ev.top_k_per_group(scored, "prob", "sector", mr.s.top_k).select(
+        "sector", F.col("rank").cast("int"), "ticker", "date", "prob")
+
+
 def save_model(spark, source_dir) -> DataFrame:
     """Stores the tuned model fitted on all assembled rows with its feature order and
     settings, reloads it and checks that it scores identically."""

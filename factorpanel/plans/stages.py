@@ -305,9 +305,11 @@ class PanelRun:
         return self._once("sector_panel", lambda: attach_sector(
             conform_columns(self.model_dataset()), self.sectors()))
 
-    def training_frame(self, cutoff=None) -> DataFrame:
+    def training_frame(self, cutoff=None, unlabelled: bool = False) -> DataFrame:
         """Sector-tagged panel with derived and sector-relative features and the label.
 
+        Rows whose outcome isn't known yet are left out, unless ``unlabelled``.
+
         Every window is partitioned by date or by (date, sector), and the frame
         is hash-partitioned by date once, so the whole step costs one shuffle.
         """
@@ -324,7 +326,8 @@ class PanelRun:
             df = derived_factors(df)
             df = winsorize(df, DERIVED_FACTORS, by="date", lo=s.winsor_lo, hi=s.winsor_hi)
             df = group_zscore(df, RELATIVE_BASES, ["date", "sector"], "_rel")
-            df = outperform_label(df)
-            name = "training_frame" if cutoff is None else f"training_frame_{cutoff}"
+            df = outperform_label(df, keep_unlabelled=unlabelled)
             return self.store.write(df, name.replace("-", ""))
-        return self._once(f"training_frame_{cutoff}", build)
+        name = "training_frame" if cutoff is None else f"training_frame_{cutoff}"
+        name += "_unlabelled" if unlabelled else ""
+        return self._once(name, build)

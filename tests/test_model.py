@@ -7,9 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from factorpanel.config import Settings
 from factorpanel.operators import evaluation as ev
 from factorpanel.operators import model as M
 from factorpanel.operators.importance import permutation_importance
+from factorpanel.plans import modeling
 
 PARAMS = M.TreeParams(max_iter=8, max_depth=3, learning_rate=0.3, min_leaf=5)
 
@@ -105,3 +107,23 @@ def test_training_stage_with_low_thin_date_threshold(spark):
         assert b["n_train"] == a["n_train"] + a["n_test"]
     ranked = mr.ranked_predictions().collect()
     assert ranked and all(r["rank"] <= 5 for r in ranked)
+
+
+def test_newest_month_is_scored_by_a_model_of_known_outcomes(spark):
+    # An invented panel: momentum decides the outcome, which is open in the last month.
+    months = [dt.date(2020, m, 28) for m in range(1, 8)]
+    rows = [(f"T{i}", d, "Tech" if i % 2 else None, float(i), None if d == months[-1] else int(i >= 10))
+            for d in months for i in range(20)]
+    schema = "ticker string, date date, sector string, mom_6m double, outperforms int"
+    frame = spark.createDataFrame(rows, schema)
+    params = M.TreeParams(3, 2, 0.3, 1)
+    model = modeling.fit_on_outcomes(frame, Settings(), params)
+    scored = modeling.score_newest_month(frame, model).collect()
+    assert {r.date for r in scored} == {months[-1]} and len(scored) == 20
+    assert min(r.prob for r in scored if int(r.ticker[1:]) >= 10) > max(r.prob for r in scored if int(r.ticker[1:]) < 10)
+
+    # What the open month holds doesn't touch the fit.
+    other = frame.withColumn("mom_6m", F.when(F.col("outperforms").isNull(), -F.col("mom_6m")).otherwise(F.col("mom_6m")))
+    again = modeling.fit_on_outcomes(other, Settings(), params)
+    assert modeling.score_newest_month(frame, again).exceptAll(modeling.score_newest_month(frame, model)).isEmpty()
+    assert modeling.fit_on_outcomes(frame.where("outperforms IS NULL"), Settings(), params) is None

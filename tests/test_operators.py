@@ -192,3 +192,12 @@ def test_fill_defaults_and_split(spark):
     split = {r["ticker"]: r["split"] for r in
              panel.chronological_split(df, D(2022, 12, 31), D(2023, 1, 1)).collect()}
     assert split == {"A": "train", "B": "test"}
+
+
+def test_sector_median_fill_falls_back_to_the_whole_table(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", None), ("b", None), (None, 10.0), (None, None)],
+                               "sector string, x double")
+    filled = cs.sector_median_fill(df, ["x"])
+    expected = [("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 3.0), (None, 10.0), (None, 3.0)]
+    assert sorted(str(tuple(r)) for r in filled.collect()) == sorted(map(str, expected))
+    assert filled.columns == df.columns
