@@ -147,19 +147,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
               .join(single, "doc_id")
               .withColumn("holders", F.count("*").over(bucket)).where("holders > 1").drop("holders"))
     shared = stored(shared, "shared")
-    # The shingles behind the leading part, and with those of the leading part that other
-    # sets have there too, all that an overlap can hold.
+    # The shingles behind the leading part, and those of the leading part that other sets have there too.
     behind = F.expr(f"CAST(CEIL({percent} * n / 100) AS LONG) - 1")
-    reach = shared.groupBy("doc_id").agg((F.max(behind) + F.count("*")).alias("reach"))
-    spots = stored(shared.join(reach, "doc_id").withColumn("behind", behind), "spots")
+    leads = shared.groupBy("doc_id").agg(F.count("*").alias("leads"))
+    spots = stored(shared.join(leads, "doc_id").withColumn("behind", behind), "spots")
 
     def paired(x: str, y: str) -> str:
-        """Whether sizes and reach of two sets allow the similarity."""
-        need = f"{percent} * ({x}n + {y}n)"
-        return f"{100 + percent} * {x}reach >= {need} AND {100 + percent} * {y}reach >= {need}"
+        """Whether two sets can be similar enough by their sizes and leading parts.
+
+        What they share stands in both leading parts or behind the one that ends first in
+        the global order, which can be either.
+        """
+        most = f"(LEAST({x}leads, {y}leads) + GREATEST({x}behind, {y}behind))"
+        return (f"100 * LEAST({x}n, {y}n) >= {percent} * GREATEST({x}n, {y}n) "
+                f"AND {100 + percent} * {most} >= {percent} * ({x}n + {y}n)")
 
     typical = spots.groupBy("shingle").agg(
-        F.min(F.struct((1 - F.col("reach") / F.col("n")).alias("odd"), "doc_id", "n", "reach", "behind")).alias("hub"))
+        F.min(F.struct((1 - (F.col("leads") + F.col("behind")) / F.col("n")).alias("odd"), "doc_id", "n", "leads", "behind")).alias("hub"))
     first = (spots.join(typical, "shingle").where("doc_id != hub.doc_id").where(paired("", "hub."))
              .groupBy("doc_id", "n", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a"))
              .agg(F.count("*").alias("count"), F.max(F.greatest("behind", "hub.behind")).alias("rest"))
@@ -174,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     placed = spots.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     mixed = placed.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = stored(placed.join(mixed, "shingle").select("shingle", "doc_id", "n", "reach", "behind", "component"), "placed")
+    placed = stored(placed.join(mixed, "shingle").select("shingle", "doc_id", "n", "leads", "behind", "component"), "placed")
     x, y = placed.alias("x"), placed.alias("y")
     second = (x.join(y, F.expr(f"x.shingle = y.shingle AND x.doc_id < y.doc_id AND x.component != y.component AND {paired('x.', 'y.')}"))
               .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))

@@ -45,6 +45,18 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {tuple(r) for r in near_duplicates(documents(texts)).collect()} == _components(texts)
 
 
+def test_near_duplicates_with_appended_text_match_all_pairs(documents):
+    rng, texts = random.Random(5), {}
+    for family in range(8):
+        base = [rng.choice(WORDS) for _ in range(104)]
+        texts[10 * family] = " ".join(base)
+        for copy in range(1, 4):
+            texts[10 * family + copy] = " ".join(base + [f"own{family}x{copy}x{k}" for k in range(17 + copy + family % 3)])
+    # In one partition, so that the shared shingles are known to be frequent.
+    rows = near_duplicates(documents(texts).coalesce(1)).collect()
+    assert {tuple(r) for r in rows} == _components(texts)
+
+
 def test_near_duplicates_of_nothing_and_of_null_ids(documents):
     assert near_duplicates(documents([])).collect() == []
     rows = near_duplicates(documents([(None, "a b c"), (1, "a b c")])).collect()
