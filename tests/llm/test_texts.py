@@ -7,7 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from factorpanel.llm.html_text import extract_text, main_text
-from factorpanel.llm.licenses import license_notices
+from factorpanel.llm.licenses import TEMPLATES, license_notices
 from factorpanel.llm.packing import first_fit_decreasing, pack
 from factorpanel.llm.pieces import decode, encode, encode_words
 from factorpanel.llm.quality import quality
@@ -26,6 +26,16 @@ def test_license_notices(documents):
     assert license_notices(documents([])).collect() == []
 
 
+def test_each_short_notice_names_its_license(documents):
+    lines = {
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "All rights reserved.": "proprietary", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 2.0.": "Apache-2.0"}
+    lines |= {text: name for name, texts in TEMPLATES.items() for text in texts}
+    rows = license_notices(documents(enumerate(lines))).collect()
+    assert {r.doc_id: [n.license_id for n in r.notices] for r in rows} == {i: [x] for i, x in enumerate(lines.values())}
+
+
 def test_quality_counts_and_verdict(documents):
     prose = "The house of the man is in the town, and it was sold to a friend that came with him for a visit. "
     rows = {r.doc_id: r for r in quality(documents({
