@@ -83,6 +83,10 @@ def _anchored(length: int) -> Callable:
                 continue
             grams, prints, docs, places = map(np.concatenate, zip(*found))
             order = np.lexsort((places, docs, prints, grams))
+            # A repeated row has the same stretches at the same places, which count once.
+            new = np.ones(len(order), bool)
+            new[1:] = np.any([x[order][1:] != x[order][:-1] for x in (grams, prints, docs, places)], axis=0)
+            order = order[new]
             grams, prints, docs, places = grams[order], prints[order], docs[order], places[order]
             again = np.zeros(len(grams), bool)
             again[1:] = (grams[1:] == grams[:-1]) & (prints[1:] == prints[:-1])

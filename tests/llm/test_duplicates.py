@@ -90,6 +90,8 @@ def test_repeats_of_nothing_and_of_repeated_rows(documents):
     text = " ".join(WORDS[:60])
     rows = remove_repeats(documents([(1, text), (1, text), (None, text)])).collect()
     assert [r.n_removed for r in rows] == [0, 0, 0]
+    rows = remove_repeats(documents([(1, text), (1, text), (2, text)]).coalesce(1)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in rows) == [(1, 0), (1, 0), (2, len(text))]
 
 
 def test_multikey_order_sorts_by_all_characters():
