@@ -3,11 +3,14 @@
 Each stage is a function of (spark, docs, source_dir) and works on all rows that the
 stage before it kept. ``run`` writes each result as Parquet to the folder that the
 cluster shares and reads it back as the next stage's input. All stages but the last
-return the columns of their input.
+return the columns of their input. Rows with a null doc_id are judged by their text and
+never count as duplicates; rows that repeat an id and its text stay or go together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from factorpanel.llm import jaccard, packing, quality, queries, repeats, toxicity
@@ -15,26 +18,34 @@ from factorpanel.llm.storage import rows_with, stored
 from factorpanel.sources.tables import read_table
 
 
+def _passing(docs: DataFrame, passed: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that ``passed`` returns, told apart by a stored number, as ids can be null or repeated."""
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
+    kept = passed(rows.select(F.col("row_number").alias("doc_id"), "text"))
+    return rows_with(rows, kept.select(F.col("doc_id").alias("row_number")), "row_number").select(*docs.columns)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
-    return rows_with(docs, quality.quality(docs).where("kept"))
+    return _passing(docs, lambda texts: quality.quality(texts).where("kept"))
 
 
 def toxic_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drops toxic documents."""
     machine = queries.toxicity_machine(spark, source_dir)
-    return rows_with(docs, toxicity.toxicity(docs, machine).where(F.col("score") < queries.TOXIC_FROM))
+    return _passing(docs, lambda texts: toxicity.toxicity(texts, machine).where(F.col("score") < queries.TOXIC_FROM))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate component."""
-    return rows_with(docs, jaccard.near_duplicates(docs).where("doc_id = component_id"))
+    first = rows_with(docs, jaccard.near_duplicates(docs).where("doc_id = component_id"))
+    return first.union(docs.where("doc_id IS NULL"))
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cuts passages that also stand in an earlier document; one of which nothing is left goes."""
-    kept = repeats.remove_repeats(docs).where("kept_text != ''").select("doc_id", "kept_text")
-    cut = docs.drop("text").join(kept, "doc_id").withColumn("text", F.col("kept_text"))
+    cut = repeats.remove_repeats(docs, with_row=True).where("kept_text != ''").select(
+        "row.*", F.col("kept_text").alias("text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(*docs.columns)

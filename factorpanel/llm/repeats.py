@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql.types import DataType, StructType
 
 from factorpanel.llm.storage import stored
 from factorpanel.llm.textcodes import blocks, mixed, powers, prefix_hashes, span_hashes
@@ -106,8 +107,9 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column(1).cast(pa.binary())
         packed = [codec.compress(x, asbytes=True) if (x := t.as_py()) else b"" for t in texts]
         sizes = [len(t.as_py() or b"") for t in texts]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
-                                         ["doc_id", "n_bytes", "packed"])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary()), *batch.columns[2:]],
+            ["doc_id", "n_bytes", "packed", *batch.schema.names[2:]])
 
 
 def _bytes(batch: pa.RecordBatch) -> Iterator[bytes]:
@@ -214,12 +216,14 @@ def _cut(length: int, with_text: bool) -> Callable:
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, (
-                    pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())))],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+                    pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()))),
+                 *([batch.column("row")] if "row" in batch.schema.names else [])],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text",
+                 *(["row"] if "row" in batch.schema.names else [])])
     return cut
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, with_row: bool = False) -> DataFrame:
     """Cuts from each text of ``docs`` (doc_id, text) the bytes of strings that also start earlier.
 
     Earlier means in a row with a smaller doc_id, or further ahead in the same text.
@@ -228,13 +232,18 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
     kept_text (null unless ``with_text``), from which bytes of characters cut in half are
     left out. A null text counts as empty. doc_id tells texts apart: rows that repeat an
     id and its text are the same place, so neither loses anything to the other, and rows
-    with a null id come back whole. Further columns are ignored; an empty table gives an
-    empty result.
+    with a null id come back whole. Further columns are ignored, unless ``with_row`` asks
+    for row, a struct of all columns but text; an empty table gives an empty result.
     """
     if not GRAM_BYTES < length < 1 << 15:
         raise ValueError(f"length must lie between {GRAM_BYTES} and {1 << 15}")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    known = texts.where("doc_id IS NOT NULL")
+    row = [F.struct(*docs.drop("text").columns).alias("row")] if with_row else []
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *row)
+    known = texts.select("doc_id", "text").where("doc_id IS NOT NULL")
+
+    def kind(columns: str) -> StructType:
+        return StructType([*DataType.fromDDL(columns).fields, *texts.schema.fields[2:]])
+
     gram = Window.partitionBy("gram")
     same = Window.partitionBy("gram", "print").orderBy("doc_id", "place")
     anchored = (known.mapInArrow(_anchored(length), "gram long, print long, doc_id long, place long")
@@ -248,12 +257,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
         .groupBy("doc_id").agg(F.expr("collect_list(place) FILTER (WHERE gone)").alias("settled"),
                                F.expr("collect_list(place) FILTER (WHERE NOT gone)").alias("open")), "marks")
 
-    packed = texts.mapInArrow(_packed, "doc_id long, n_bytes long, packed binary")
+    packed = texts.mapInArrow(_packed, kind("doc_id long, n_bytes long, packed binary"))
     unsettled = marks.where("size(open) > 0").select("doc_id", "open")
     count = unsettled.select(F.sum(F.expr("aggregate(open, 0L, (n, x) -> n + (x & 65535))"))).first()[0] or 0
     order = ["lead", "print", "doc_id", "start"]
     runs = stored(
-        packed.join(unsettled, "doc_id").mapInArrow(_suffixes(length), "lead long, print long, doc_id long, start long")
+        packed.drop("row").join(unsettled, "doc_id").mapInArrow(_suffixes(length), "lead long, print long, doc_id long, start long")
         .repartitionByRange(count // BUCKET_SUFFIXES + 1, *order)
         .mapInArrow(_sorted_buckets, "doc_id long, start long, windows long, lead long, print long"), "runs")
     found = (runs.where("windows > 0").select("doc_id", "start", "windows").union(_across_edges(runs))
@@ -263,4 +272,4 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True) -
     cuts = marks.select("doc_id", "settled").join(found, "doc_id", "full")
     return packed.join(cuts, "doc_id", "left").mapInArrow(
         _cut(length, with_text),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+        kind("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))
