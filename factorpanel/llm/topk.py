@@ -60,19 +60,25 @@ def _partial_scores(row: dict, width: int) -> tuple[np.ndarray, np.ndarray, list
     return query_ids, ids, [_product(queries[:, c], vectors[:, c]) for c in cuts], query_ids[:, None] == ids[None, :]
 
 
+def _by_id(ids: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The best score of each distinct id, for each query."""
+    order = np.argsort(ids, kind="stable")
+    firsts = np.unique(ids[order], return_index=True)[1]
+    return scores if len(firsts) == len(ids) else np.maximum.reduceat(scores[:, order], firsts, axis=1)
+
+
 def _sure_scores(width: int, k: int) -> Callable:
     def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             query_ids, ids, lists, own = _partial_scores(row, width)
-            if len(ids) <= k:
+            rest = len(np.unique(ids)) - k
+            if rest <= 0:
                 continue
-            total = sum(lists)
+            total, *lists = (_by_id(ids, np.where(own, np.iinfo(np.int64).min, part)) for part in (sum(lists), *lists))
             seen = np.zeros(total.shape, bool)
             for part in lists:
-                best = np.argpartition(np.where(own, np.iinfo(np.int64).min, part), len(ids) - k, axis=1)[:, len(ids) - k:]
-                np.put_along_axis(seen, best, True, axis=1)
-            scores = np.where(seen & ~own, total, np.iinfo(np.int64).min)
-            scores = np.partition(scores, len(ids) - k, axis=1)[:, len(ids) - k]
+                np.put_along_axis(seen, np.argpartition(part, rest, axis=1)[:, rest:], True, axis=1)
+            scores = np.partition(np.where(seen, total, np.iinfo(np.int64).min), rest, axis=1)[:, rest]
             yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(scores)], ["query_id", "sure"])
     return sure
 
@@ -90,7 +96,11 @@ def _sufficient(width: int, k: int) -> Callable:
             scores = sum(part[at, candidate] for part in lists)
             enough = scores >= cutoffs[at, 0]
             at, candidate, scores = at[enough], ids[candidate[enough]], scores[enough]
-            order = np.lexsort((candidate, -scores, at))
+            order = np.lexsort((-scores, candidate, at))
+            best = np.ones(len(order), bool)
+            best[1:] = (np.diff(at[order]) != 0) | (np.diff(candidate[order]) != 0)
+            order = order[best]
+            order = order[np.lexsort((candidate[order], -scores[order], at[order]))]
             at, candidate, scores = at[order], candidate[order], scores[order]
             top = np.arange(len(at)) - np.searchsorted(at, at) < k
             yield pa.RecordBatch.from_arrays(

@@ -23,6 +23,12 @@ def test_top_k_matches_all_scores(spark):
     assert top_k(df.limit(0), "vec_id = 0").collect() == []
 
 
+def test_top_k_counts_repeated_rows_once(spark):
+    rows = [(0, [1.0]), (1, [9.0]), (1, [9.0]), (1, [8.5]), (2, [8.0]), (3, [7.0]), (4, [6.0]), (5, [5.0]), (6, [4.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert [(r["rank"], r.vec_id) for r in top_k(df, "vec_id = 0").orderBy("rank").collect()] == [(i, i) for i in range(1, 6)]
+
+
 def test_archives_return_what_was_written(spark):
     pages = {1: "<p>a", 2: "<p>é\r\n\r\n", 3: "<p>a", 4: None, 5: "", 6: "x" * 3_000_000}
     df = spark.createDataFrame([(i, f"http://h/{i} b", h, 0) for i, h in pages.items()],
