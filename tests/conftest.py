@@ -1,6 +1,3 @@
-import datetime as dt
-import math
-import os
 import tempfile
 
 import pytest
@@ -8,11 +5,6 @@ import pytest
 from factorpanel.session import build_session
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR (required)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, extra={
@@ -24,37 +16,3 @@ def spark():
     session.conf.set("spark.factorpanel.warehouse", tempfile.mkdtemp(prefix="fp-test-wh-"))
     yield session
     session.stop()
-
-
-def _norm(v, places=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if math.isinf(v):
-            return v
-        return round(v, places) + 0.0
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    return v
-
-
-def normalise(rows, places=6):
-    """Rows as a sorted list of tuples with floats rounded, for order-free comparison."""
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
-
-
-def assert_rows_close(actual, expected, places=6):
-    a, e = normalise(actual, places), normalise(expected, places)
-    assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
-    for ra, re_ in zip(a, e):
-        assert len(ra) == len(re_)
-        for x, y in zip(ra, re_):
-            if isinstance(x, float) and isinstance(y, float):
-                assert x == pytest.approx(y, rel=1e-9, abs=1e-6), (ra, re_)
-            else:
-                assert x == y, (ra, re_)

@@ -93,7 +93,7 @@ def test_training_stage_with_low_thin_date_threshold(spark):
     from factorpanel.plans.modeling import FULL, ModelRun
     from factorpanel.plans.stages import PanelRun
 
-    from conftest import data_dir
+    from panel_checks import data_dir
     settings = replace(FULL, min_tickers_per_date=5, trials=2, outer_folds=3,
                        search_space={"max_iter": (3, 5), "max_depth": (2, 3),
                                      "learning_rate": (0.1, 0.2), "min_leaf": (10, 20)})

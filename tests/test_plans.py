@@ -12,7 +12,7 @@ from factorpanel.operators.prices import price_factors
 from factorpanel.plans.stages import PanelRun
 from factorpanel.sources.filings import cap_filings
 
-from conftest import data_dir
+from panel_checks import data_dir
 
 
 def executed(df) -> str:

@@ -13,7 +13,7 @@ from factorpanel.config import PANEL_CLIP_COLUMNS
 from factorpanel.plans import queries
 from factorpanel.plans.stages import PanelRun
 
-from conftest import assert_rows_close, data_dir
+from panel_checks import assert_rows_close, data_dir
 
 
 @pytest.fixture(scope="module")

@@ -13,7 +13,7 @@ from factorpanel.functions.text import clean_text
 from factorpanel.operators import text
 from factorpanel.plans.stages import PanelRun
 
-from conftest import data_dir
+from panel_checks import data_dir
 
 BOILER = re.compile("|".join(BOILERPLATE_PATTERNS), re.IGNORECASE)
 
