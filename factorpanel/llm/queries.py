@@ -7,11 +7,15 @@ folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from factorpanel.llm import html_text, jaccard, licenses, packing, pieces, quality, repeats, topk, toxicity, warc
+from factorpanel.llm import (
+    bytepairs, codebooks, html_text, infill, jaccard, licenses, packing, pieces, quality, repeats, topk, toxicity, warc,
+)
+from factorpanel.llm.storage import stored
 from factorpanel.sources.tables import read_table
 
 #: Rows whose hash leaves this remainder are never learned from, and measure the accuracy.
@@ -81,3 +85,30 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def exact_top_k(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     return topk.top_k(read_table(spark, source_dir, "embeddings"), "vec_id % 50 = 0")
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document rewritten for filling in the middle, and of the text restored from that."""
+    filled = infill.fill_in_middle(read_table(spark, source_dir, "documents"))
+    return infill.restore(filled).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A 16-byte code of each vector, its error and that of all vectors with its label."""
+    coded, books = codebooks.compress(read_table(spark, source_dir, "embeddings"), ["vec_id", "label"])
+    coded = stored(coded, "codes")
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return (coded.join(errors, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")))
+
+
+def bytepair_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text decoded from them."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    decoded = bytepairs.decode(bytepairs.encode(read_table(spark, source_dir, "documents"), ranks), ranks)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(written, 256).alias("ids_sha256"), F.sha2("content", 256).alias("decoded_sha256"))
