@@ -68,7 +68,7 @@ class Encoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         words = self.split(text or "")
-        new = [*(set(words) - self.known.keys())]
+        new = [word for word in set(words) if word not in self.known]
         written = [word.encode().decode("latin-1").translate(_WRITTEN) for word in new]
         self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.pieces.encode(written, num_threads=1))))
         ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
