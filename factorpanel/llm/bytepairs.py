@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of the words that a task remembers. It forgets them all beyond that.
 REMEMBERED = 1 << 24
+#: Characters of the texts that are split before their words are encoded.
+GROUP_CHARACTERS = 1 << 20
 
 #: The characters that stand for the bytes, none of which has a meaning of its own here.
 _WRITTEN = {byte: 0x100 + byte for byte in range(256)}
@@ -66,23 +69,36 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.held = 0
 
-    def encode(self, text: str | None) -> np.ndarray:
-        words = self.split(text or "")
-        new = [word for word in set(words) if word not in self.known]
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text. The words that are new in ``texts`` are encoded in one call, as calls are slow."""
+        split = [self.split(text or "") for text in texts]
+        new = [word for word in set(chain.from_iterable(split)) if word not in self.known]
         written = [word.encode().decode("latin-1").translate(_WRITTEN) for word in new]
         self.known.update(zip(new, (np.array(ids, np.int32).tobytes() for ids in self.pieces.encode(written, num_threads=1))))
-        ids = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
         self.held += sum(map(len, new))
         if self.held > REMEMBERED:
             self.known, self.held = {}, 0
         return ids
 
 
+def _groups(column: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a column, a few at a time: up to ``GROUP_CHARACTERS``, or one that is longer."""
+    group, held = [], 0
+    for text in column:
+        group.append(text.as_py())
+        held += len(group[-1] or "")
+        if held >= GROUP_CHARACTERS:
+            yield group
+            group, held = [], 0
+    yield group
+
+
 def _encoded(file: str, pattern: str) -> Callable:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(read_ranks(SparkFiles.get(file)), pattern)
         for batch in batches:
-            ids = [encoder.encode(text.as_py()) for text in batch.column(1)]
+            ids = [i for texts in _groups(batch.column(1)) for i in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
     return encoded
 

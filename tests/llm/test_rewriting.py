@@ -61,7 +61,7 @@ def test_bytepair_ids_equal_the_library(documents, name):
 def test_words_are_forgotten_beyond_the_limit(monkeypatch):
     monkeypatch.setattr(bytepairs, "REMEMBERED", 10)
     encoder = bytepairs.Encoder([bytes([b]) for b in range(256)] + [b"ab"])
-    assert [encoder.encode(t).tolist() for t in ("ab ba", "abab ab", None)] == [[256, 32, 98, 97], [256, 256, 32, 256], []]
+    assert [encoder.encode([t])[0].tolist() for t in ("ab ba", "abab ab", None)] == [[256, 32, 98, 97], [256, 256, 32, 256], []]
     assert not encoder.known
 
 
