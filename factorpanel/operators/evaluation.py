@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from factorpanel.operators.ordering import bucketed_position
 
+#: Scores no further above a quantile edge count as equal to it, so rounding moves no row.
+EDGE_TOLERANCE = 1e-9
 VERDICTS = [(0.60, "Strong signal"), (0.55, "Decent signal"), (0.52, "Weak signal")]
 
 
@@ -225,10 +227,11 @@ def score_histogram(scored: DataFrame, bins: int = 30, prob: str = "prob",
 def quintile_returns(scored: DataFrame, q: int = 5, prob: str = "prob",
                      ret: str = "fwd_6m_return") -> DataFrame:
     """Right-closed bins between the pooled inner quantiles of the score; equal scores
-    share a bin and bins emptied by equal edges give no row."""
+    share a bin and bins emptied by equal edges give no row.  A score within
+    ``EDGE_TOLERANCE`` of an edge equals it."""
     edges = pooled_quantiles(scored, prob, [float(x) for x in np.linspace(0, 1, q + 1)[1:-1]])
     binned = scored.withColumn("quintile", F.lit(1) + sum(
-        (F.col(prob) > F.lit(e)).cast("int") for e in edges if e is not None))
+        (F.col(prob) > F.lit(e + EDGE_TOLERANCE)).cast("int") for e in edges if e is not None))
     return (binned.groupBy("quintile")
             .agg(F.count(F.lit(1)).cast("long").alias("n"),
                  (F.avg(ret) * 100.0).alias("mean_return_pct"))

@@ -12,9 +12,11 @@ from factorpanel.operators.panel import fill_defaults
 
 
 def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str], left_on: str,
-              right_on: str, right_cols: Sequence[str] | None = None) -> DataFrame:
+              right_on: str, right_cols: Sequence[str] | None = None,
+              forward: bool = False) -> DataFrame:
     """Backward as-of join: each left row gets the whole right row of the same key
-    with the largest ``right_on`` not after ``left_on``; no tolerance.
+    with the largest ``right_on`` not after ``left_on``; no tolerance.  With
+    ``forward`` it is the one with the smallest ``right_on`` not before ``left_on``.
 
     Both sides are unioned and scanned once in time order per key; the latest
     right row so far is carried forward with ``last(..., ignorenulls)`` over a
@@ -40,7 +42,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: str | Sequence[str], left_o
                                                     .alias("p")).schema["p"].dataType)
                        .alias("__l"),
                        payload.alias("__r"))
-    w = (Window.partitionBy(*by).orderBy("__t", "__side")
+    w = (Window.partitionBy(*by).orderBy(F.desc("__t") if forward else F.asc("__t"), "__side")
          .rowsBetween(Window.unboundedPreceding, 0))
     scanned = (lhs.unionByName(rhs)
                .withColumn("__m", F.last("__r", ignorenulls=True).over(w))

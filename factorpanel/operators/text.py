@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from factorpanel.config import NEUTRAL_ITEMS_TEXT, TOPIC_COLUMNS
 from factorpanel.functions.text import strip_ws
 from factorpanel.operators.crosssection import winsorize
+from factorpanel.operators.svd import truncated_svd
 
 DOC_KEY = ["ticker", "accession"]
 
@@ -227,44 +228,27 @@ def svd_loadings(weights: DataFrame, vocabulary: DataFrame, k: int,
     Returns (terms, loadings, singular_values): ``loadings`` is a terms x k
     numpy array whose columns are right singular vectors, each signed so its
     largest-magnitude entry is positive (ties: first term by rank).  The matrix
-    is distributed as sparse rows into MLlib's ``RowMatrix.computeSVD``; only
-    the terms x k factor returns to the driver.
+    stays distributed as sparse rows; only arrays with a row per term, which the
+    vocabulary's size bounds, reach the driver.
     """
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    vocab = vocabulary.select("term", "rank").orderBy("rank").collect()
-    terms = [r["term"] for r in vocab]
-    n_terms = len(terms)
-    idx = F.broadcast(vocabulary.select("term", (F.col("rank") - 1).alias("__i")))
-    rows = (weights.join(idx, "term")
-            .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("__i", "weight"))).alias("e")))
-    k_eff = min(k, n_terms)
-    loadings = np.zeros((n_terms, k))
-    sing = np.zeros(k)
-    if k_eff == 0:
+    terms = [r["term"] for r in vocabulary.select("term", "rank").orderBy("rank").collect()]
+    loadings, sing = np.zeros((len(terms), k)), np.zeros(k)
+    if not terms:
         return terms, loadings, sing
-    # ARPACK makes one distributed pass per iteration, so the rows are persisted
-    # (memory, spilling to disk) for the duration of the decomposition.
-    # Partitions sized by non-zeros: every iteration pays a per-task overhead.
-    nnz = weights.count()
-    parts = max(1, min(weights.sparkSession.sparkContext.defaultParallelism * 4,
-                       -(-nnz // 2_000_000)))
-    vectors = rows.select("e").repartition(parts).rdd.map(
-        lambda r: Vectors.sparse(n_terms, [e[0] for e in r[0]], [e[1] for e in r[0]]))
-    vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    idx = F.broadcast(vocabulary.select("term", (F.col("rank") - 1).alias("__i")))
+    # Each pass reads all rows, so they are kept (in memory, spilling to disk) until the
+    # end, in partitions sized by non-zeros, as every pass pays a per-task overhead.
+    parts = max(1, -(-weights.count() // 2_000_000))
+    rows = (weights.join(idx, "term").groupBy(*key)
+            .agg(F.collect_list(F.struct("__i", "weight")).alias("entries"))
+            .select("entries").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        svd = RowMatrix(vectors, numCols=n_terms).computeSVD(k_eff, computeU=False)
+        s, v = truncated_svd(rows, len(terms), k)
     finally:
-        vectors.unpersist()
-    v = svd.V.toArray()
-    s = svd.s.toArray()
-    got = v.shape[1]
-    for j in range(got):
-        col = v[:, j]
-        top = int(np.argmax(np.abs(col)))
-        loadings[:, j] = col if col[top] >= 0 else -col
-    sing[:got] = s
+        rows.unpersist()
+    largest = v[np.argmax(np.abs(v), axis=0), np.arange(v.shape[1])]
+    loadings[:, :v.shape[1]] = v * np.where(largest < 0, -1, 1)
+    sing[:len(s)] = s
     return terms, loadings, sing
 
 

@@ -288,14 +288,18 @@ class PanelRun:
         return self._once(f"panel_raw_{with_sentiment}", build)
 
     def model_dataset(self) -> DataFrame:
-        """Table ``model_dataset_clean``: the cleaned monthly panel."""
+        """Table ``model_dataset_clean``: the cleaned monthly panel.  The shares of missing
+        values in its columns are reported in table ``model_dataset_null_rates``."""
         from factorpanel.operators.panel import clean_panel
+        from factorpanel.operators.profile import null_rates
         s = self.settings
 
         def build():
             df = self.panel_before_clean().repartition("date")
             cleaned = clean_panel(df, PANEL_CLIP_COLUMNS, s.winsor_lo, s.winsor_hi)
-            return self.store.write(cleaned.select(*PANEL_COLUMNS), "model_dataset_clean")
+            panel = self.store.write(cleaned.select(*PANEL_COLUMNS), "model_dataset_clean")
+            self.store.write(null_rates(panel, "panel", 0.0), "model_dataset_null_rates")
+            return panel
         return self._once("model_dataset", build)
 
     # -- stage 7 input: training frame ----------------------------------------------------

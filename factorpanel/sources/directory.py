@@ -14,13 +14,16 @@ def cik_directory(issuers: DataFrame) -> DataFrame:
             .select("ticker", F.lpad(F.col("cik").cast("string"), 10, "0").alias("cik")))
 
 
+def member_tickers(index_members: DataFrame) -> DataFrame:
+    """The distinct index symbols, rewritten to directory tickers ('.' -> '-')."""
+    return (index_members.where(F.col("symbol").isNotNull())
+            .select(F.regexp_replace("symbol", r"\.", "-").alias("ticker")).distinct())
+
+
 def ticker_universe(index_members: DataFrame, directory: DataFrame) -> DataFrame:
-    """Index symbols rewritten to directory tickers ('.' -> '-') that have a CIK.
+    """Index members that have a CIK.
 
     The directory grows with the number of listed companies, not with the
     data, so Spark's size-checked broadcast normally applies to this join.
     """
-    symbols = (index_members
-               .select(F.regexp_replace("symbol", r"\.", "-").alias("ticker"))
-               .distinct())
-    return symbols.join(directory, "ticker", "inner").select("ticker", "cik")
+    return member_tickers(index_members).join(directory, "ticker", "inner").select("ticker", "cik")

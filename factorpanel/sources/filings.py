@@ -20,7 +20,8 @@ KEPT_COLUMNS = ["ticker", "cik", "accession", "date", "items", "primary_document
                 "accepted_at"]
 
 
-def _qualifying_8k(filings: DataFrame, universe: DataFrame, min_year: int) -> DataFrame:
+def qualifying_8k(filings: DataFrame, universe: DataFrame, min_year: int = 2010) -> DataFrame:
+    """Each universe ticker's 8-K filings (form exactly '8-K') from ``min_year`` on, without numbers."""
     year = F.expr("try_cast(substring(filing_date, 1, 4) as int)")
     # Rows equal in (cik, accession) are copies, so a distinct over the kept columns
     # removes them with a hash aggregate that combines partially before the shuffle.
@@ -42,7 +43,7 @@ def recent_8k_filings(filings: DataFrame, universe: DataFrame, min_year: int = 2
     """Each universe ticker's 8-K filings (form exactly '8-K') from ``min_year`` on,
     numbered from 1 by accepted_at then accession, newest first.  Tickers that
     share a CIK share its filings."""
-    kept = _qualifying_8k(filings, universe, min_year)
+    kept = qualifying_8k(filings, universe, min_year)
     order = [F.col("accepted_at").desc(), F.col("accession").desc()]
     return bucketed_position(kept, ["ticker"], order,
                              F.date_trunc("month", "accepted_at"), "pos",
@@ -54,7 +55,7 @@ def cap_filings(filings: DataFrame, universe: DataFrame, n: int = 60,
     """The ``n`` newest qualifying 8-K filings of each ticker, numbered as in
     ``recent_8k_filings``.  The filter on a row number becomes a per-partition
     top-n ahead of the shuffle, so the hot filer ships only n rows per task."""
-    kept = _qualifying_8k(filings, universe, min_year)
+    kept = qualifying_8k(filings, universe, min_year)
     w = Window.partitionBy("ticker").orderBy(F.col("accepted_at").desc(),
                                              F.col("accession").desc())
     return (kept.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= n)

@@ -47,9 +47,11 @@ def chosen_fact_rows(facts: DataFrame, universe: DataFrame, field_map: DataFrame
     return tickers.join(chosen, "cik")
 
 
-def xbrl_quarterly_points(chosen: DataFrame, min_year: int = 2010) -> DataFrame:
+def xbrl_quarterly_points(chosen: DataFrame, min_year: int = 2010,
+                          with_filed: bool = False) -> DataFrame:
     """The counting points of the chosen rows: form exactly '10-Q', a non-empty end,
-    and fy null, 0 or at least ``min_year``.  ``pos`` is the 0-based array position."""
+    and fy null, 0 or at least ``min_year``.  ``pos`` is the 0-based array position.
+    The filing day, as landed, is added on request."""
     pts = chosen.select("ticker", "field", "tag", "unit",
                         F.posexplode("points").alias("pos", "p"))
     fy = F.col("p.fy")
@@ -58,7 +60,8 @@ def xbrl_quarterly_points(chosen: DataFrame, min_year: int = 2010) -> DataFrame:
     return pts.where(keep).select(
         "ticker", "field", "tag", "unit", F.col("pos").cast("int"),
         F.col("p.end").alias("end"), F.col("p.val").alias("val"),
-        F.col("p.fy").cast("int").alias("fy"), F.col("p.form").alias("form"))
+        F.col("p.fy").cast("int").alias("fy"), F.col("p.form").alias("form"),
+        *([F.col("p.filed").alias("filed")] if with_filed else []))
 
 
 def pivot_financials(points: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -100,7 +100,7 @@ def test_quintile_bins_right_closed(spark):
     vals = [.1, .2, .2, .2, .5, .6, .7, .8, .9, 1.0]
     df = spark.createDataFrame([(v, 0.0) for v in vals], "prob double, fwd_6m_return double")
     out = ev.quintile_returns(df, q=3).orderBy("quintile").collect()
-    assert [r["n"] for r in out] == [4, 2, 4]
+    assert [r["n"] for r in out] == [4, 3, 3]
 
 
 def _brute_auc(rows):
