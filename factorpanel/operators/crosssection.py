@@ -6,9 +6,10 @@ statistics are a single aggregate whose one-row result is collected (it is a
 handful of numbers) and applied as literals: no cartesian product, no
 single-partition window over rows.
 
-Exact quantiles (``percentile``) hold every distinct value of a group in one
-aggregation buffer; for very large groups the ``approx_*`` variants give
-bounded rank error instead.
+Whole-table quantiles are exact in bounded memory (``operators/quantiles.py``).  Those of
+a group come from ``percentile``, which holds the group's distinct values in one
+aggregation buffer; for very large groups the ``approx_*`` variants give bounded rank
+error instead.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.functions.arith import clip
+from factorpanel.operators.quantiles import exact_quantiles
 
 
 def _by(by) -> list[str]:
@@ -30,10 +32,7 @@ def _by(by) -> list[str]:
 def quantile_bounds(df: DataFrame, cols: Sequence[str], lo: float = 0.01,
                     hi: float = 0.99) -> dict[str, tuple[float | None, float | None]]:
     """Whole-table linearly interpolated lo/hi quantiles of each column (nulls ignored)."""
-    if not cols:
-        return {}
-    row = df.agg(*[F.percentile(c, F.array(F.lit(lo), F.lit(hi))).alias(c) for c in cols]).first()
-    return {c: (tuple(row[c]) if row[c] is not None else (None, None)) for c in cols}
+    return {c: tuple(bounds) for c, bounds in exact_quantiles(df, cols, [lo, hi]).items()}
 
 
 def winsorize(df: DataFrame, cols: Sequence[str], by=None, lo: float = 0.01,
@@ -59,11 +58,9 @@ def median_fill(df: DataFrame, cols: Sequence[str], by=None) -> DataFrame:
     table; a group without values stays null."""
     group = _by(by)
     if not group:
-        if not cols:
-            return df
-        row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
-        return df.withColumns({c: F.coalesce(F.col(c), F.lit(row[c]).cast("double"))
-                               for c in cols})
+        medians = exact_quantiles(df, cols, [0.5])
+        return df.withColumns({c: F.coalesce(F.col(c), F.lit(medians[c][0]).cast("double"))
+                               for c in cols}) if cols else df
     w = Window.partitionBy(*group)
     return df.withColumns({c: F.coalesce(F.col(c), F.median(c).over(w)) for c in cols})
 
@@ -73,12 +70,12 @@ def sector_median_fill(df: DataFrame, cols: Sequence[str], sector: str = "sector
     rows without a sector or whose sector has no value."""
     if not cols:
         return df
-    row = df.agg(*[F.median(c).alias(c) for c in cols]).first()
+    overall = exact_quantiles(df, cols, [0.5])
     # The few sector rows are joined back, so that no sector's rows gather in one task.
     medians = df.where(F.col(sector).isNotNull()).groupBy(sector).agg(
         *[F.median(c).alias(f"__m_{c}") for c in cols])
     return df.join(medians, sector, "left").withColumns({
-        c: F.coalesce(F.col(c), F.col(f"__m_{c}"), F.lit(row[c]).cast("double"))
+        c: F.coalesce(F.col(c), F.col(f"__m_{c}"), F.lit(overall[c][0]).cast("double"))
         for c in cols}).select(*df.columns)
 
 

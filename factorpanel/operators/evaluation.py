@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorpanel.operators.ordering import bucketed_position
+from factorpanel.operators.quantiles import order_statistics
 
 #: Scores no further above a quantile edge count as equal to it, so rounding moves no row.
 EDGE_TOLERANCE = 1e-9
@@ -111,25 +112,22 @@ def lerp(a: float, b: float, t: float) -> float:
 def pooled_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> list[float | None]:
     """Linearly interpolated quantiles over all rows, position q (n - 1).
 
-    The two order statistics around each position come from exact
-    ``percentile_disc`` aggregates in one pass; the interpolation itself runs
-    on the driver over those few numbers.
+    The two order statistics around each position are found in bounded memory; the
+    interpolation itself runs on the driver over those few numbers.
     """
-    n = df.where(F.col(col).isNotNull()).count()
+    n = df.where(F.col(col).isNotNull() & ~F.isnan(col)).count()
     if n == 0:
         return [None] * len(qs)
     # Quantile levels go through percent and back, as pandas computes them, so an
     # edge lands on the same side of a tied score as a pandas quantile does.
     qs = [float(np.true_divide(np.float64(q) * 100, 100)) for q in qs]
     ranks = sorted({k for q in qs for k in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))})
-    aggs = [F.expr(f"percentile_disc({(k + 0.5) / n!r}) WITHIN GROUP (ORDER BY `{col}`)")
-            .alias(f"k{k}") for k in ranks]
-    row = df.agg(*aggs).first()
+    at = order_statistics(df, {col: ranks}, {col: n})
     out = []
     for q in qs:
         pos = q * (n - 1)
         lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(float(row[f"k{lo}"]) if lo == hi else lerp(row[f"k{lo}"], row[f"k{hi}"], pos - lo))
+        out.append(at[col, lo] if lo == hi else lerp(at[col, lo], at[col, hi], pos - lo))
     return out
 
 

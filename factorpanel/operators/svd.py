@@ -40,7 +40,7 @@ def _times_gram(rows: DataFrame, block: np.ndarray) -> np.ndarray:
     return out
 
 
-def truncated_svd(rows: DataFrame, columns: int, k: int, spare: int = 10, tolerance: float = 1e-10,
+def truncated_svd(rows: DataFrame, columns: int, k: int, spare: int = 30, tolerance: float = 1e-10,
                   passes: int = 60, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest singular values and their right singular vectors (``columns`` x ``k``).
 
@@ -53,11 +53,12 @@ def truncated_svd(rows: DataFrame, columns: int, k: int, spare: int = 10, tolera
     """
     k = min(k, columns)
     block = np.linalg.qr(np.random.default_rng(seed).standard_normal((columns, min(k + spare, columns))))[0]
-    basis, images = np.zeros((columns, 0)), np.zeros((columns, 0))
+    basis, images, small = np.zeros((columns, 0)), np.zeros((columns, 0)), np.zeros((0, 0))
     for _ in range(passes):
         image = _times_gram(rows, block)
         basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        small = basis.T @ images
+        added = basis.T @ image
+        small = np.block([[small, added[:len(small)]], [added[:len(small)].T, added[len(small):]]])
         values, vectors = np.linalg.eigh((small + small.T) / 2)
         values, vectors = values[::-1][:k], vectors[:, ::-1][:, :k]
         found = basis @ vectors
