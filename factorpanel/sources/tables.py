@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str,
@@ -52,12 +53,20 @@ def input_state(spark: SparkSession, source_dir: str) -> str:
     return repr(sorted(tables))
 
 
+#: Column that tells the versions of a partition apart.
+PARTITION_VERSION = "partition_version"
+
+
 class TableStore:
     """Stage tables kept as Parquet datasets under one root folder.
 
     Each write goes to a folder of its own, so a frame over an earlier version stays
     readable.  Readers take the newest version that Spark has marked as complete, which
     makes a write that was stopped half-way invisible.
+
+    A table whose partitions are replaced keeps every version of a partition, and a small
+    table ``<name>.current`` names the one that counts.  A write adds new versions first and
+    then a new version of that list, so all its partitions change in one step or not at all.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -84,18 +93,40 @@ class TableStore:
         """Stores a new version of ``name`` and returns it.
 
         Mode "append" adds rows to the newest version instead, and "partitions" replaces
-        those of its partitions that ``df`` has rows of.
+        those of its partitions that ``df`` has rows of.  A table is written with
+        "partitions" always or never.
         """
-        current = self.newest(name) if mode in ("append", "partitions") else None
-        path = current or f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        if mode == "partitions":
+            return self._replace_partitions(df, name, partition_by, version)
+        current = self.newest(name) if mode == "append" else None
+        path = current or f"{self.path(name)}/{version}"
         writer = df.write.mode("append" if mode == "append" else "overwrite")
-        if mode == "partitions" and current:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return self.spark.read.parquet(path)
 
+    def _replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str],
+                            version: str) -> DataFrame:
+        data = f"{self.path(name)}.partitions"
+        (df.withColumn(PARTITION_VERSION, F.lit(version)).write.mode("append")
+         .partitionBy(*partition_by, PARTITION_VERSION).parquet(data))
+        added = self.spark._jvm.org.apache.hadoop.fs.Path(
+            f"{data}/{'*/' * len(partition_by)}{PARTITION_VERSION}={version}")
+        files = added.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        folders = [str(f.getPath().getParent()).split(f"{name}.partitions/")[-1]
+                   for f in files.globStatus(added) or []]
+        listed = self._current_partitions(name) | dict.fromkeys(folders, version)
+        self.write(self.spark.createDataFrame(list(listed.items()), "folder string, version string")
+                   .coalesce(1), f"{name}.current")
+        return self.read_or_none(name) if listed else df.limit(0)
+
+    def _current_partitions(self, name: str) -> dict[str, str]:
+        path = self.newest(f"{name}.current")
+        return {} if path is None else {r["folder"]: r["version"]
+                                        for r in self.spark.read.parquet(path).collect()}
+
     def read(self, name: str) -> DataFrame:
         stored = self.read_or_none(name)
         if stored is None:
@@ -103,8 +134,16 @@ class TableStore:
         return stored
 
     def exists(self, name: str) -> bool:
-        return self.newest(name) is not None
+        return self.newest(name) is not None or bool(self._current_partitions(name))
 
     def read_or_none(self, name: str) -> DataFrame | None:
         path = self.newest(name)
-        return None if path is None else self.spark.read.parquet(path)
+        if path is not None:
+            return self.spark.read.parquet(path)
+        listed = self._current_partitions(name)
+        if not listed:
+            return None
+        data = f"{self.path(name)}.partitions"
+        return (self.spark.read.option("basePath", data)
+                .parquet(*[f"{data}/{folder}/{PARTITION_VERSION}={v}" for folder, v in listed.items()])
+                .drop(PARTITION_VERSION))

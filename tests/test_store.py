@@ -44,3 +44,32 @@ def test_a_write_that_stopped_half_way_is_not_read(spark, tmp_path):
     store.write(spark.range(3), "t")
     spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/t/9-stopped")
     assert store.read("t").count() == 3
+
+
+def test_stopped_partition_writes_change_nothing(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "n int, k int")
+
+    def held():
+        return sorted((r["k"], r["n"]) for r in store.read("p").collect())
+    store.write(rows((1, 1), (2, 2), (3, 3)), "p", mode="partitions", partition_by=["k"])
+    before = store.read("p")
+    write = TableStore.write
+
+    def stops(self, df, name, *args, **kwargs):
+        if name == "p.current":
+            raise InterruptedError
+        return write(self, df, name, *args, **kwargs)
+    with monkeypatch.context() as patched:
+        patched.setattr(TableStore, "write", stops)
+        with pytest.raises(InterruptedError):
+            store.write(rows((9, 1), (9, 2)), "p", mode="partitions", partition_by=["k"])
+    assert held() == [(1, 1), (2, 2), (3, 3)]
+    store.write(rows((7, 2), (8, 2), (4, 4)), "p", mode="partitions", partition_by=["k"])
+    assert held() == [(1, 1), (2, 7), (2, 8), (3, 3), (4, 4)]
+    assert sorted(r["n"] for r in before.collect()) == [1, 2, 3]
+    store.write(rows(), "p", mode="partitions", partition_by=["k"])
+    assert store.exists("p") and len(held()) == 5
+    assert store.write(rows(), "q", mode="partitions", partition_by=["k"]).collect() == []
