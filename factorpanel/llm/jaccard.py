@@ -29,6 +29,8 @@ from factorpanel.llm.textcodes import SHINGLE_WORDS, blocks, shingle_sets
 FREQUENT_SHINGLES = 1 << 17
 #: Fragments in which the overlap of a pair is counted.
 FRAGMENTS = 8
+#: Columns of 64 bits each that sketch which leading shingles a set has.
+BITS = ["bits_0", "bits_1", "bits_2", "bits_3"]
 
 
 def _profiles(width: int) -> Callable:
@@ -149,21 +151,26 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     shared = stored(shared, "shared")
     # The shingles behind the leading part, and those of the leading part that other sets have there too.
     behind = F.expr(f"CAST(CEIL({percent} * n / 100) AS LONG) - 1")
-    leads = shared.groupBy("doc_id").agg(F.count("*").alias("leads"))
+    leads = shared.groupBy("doc_id").agg(F.count("*").alias("leads"), *[
+        F.expr(f"BIT_OR(IF(SHIFTRIGHT(shingle, 6) & {len(BITS) - 1} = {i}, SHIFTLEFT(1L, CAST(shingle & 63 AS INT)), 0L))").alias(bits)
+        for i, bits in enumerate(BITS)])
     spots = stored(shared.join(leads, "doc_id").withColumn("behind", behind), "spots")
 
     def paired(x: str, y: str) -> str:
         """Whether two sets can be similar enough by their sizes and leading parts.
 
         What they share stands in both leading parts or behind the one that ends first in
-        the global order, which can be either.
+        the global order, which can be either. Each bit that only one of them has stands for
+        a leading shingle that the other one lacks.
         """
-        most = f"(LEAST({x}leads, {y}leads) + GREATEST({x}behind, {y}behind))"
+        def common(a: str, b: str) -> str:
+            return f"{a}leads - " + " - ".join(f"BIT_COUNT({a}{bits} & ~{b}{bits})" for bits in BITS)
+        most = f"(LEAST({common(x, y)}, {common(y, x)}) + GREATEST({x}behind, {y}behind))"
         return (f"100 * LEAST({x}n, {y}n) >= {percent} * GREATEST({x}n, {y}n) "
                 f"AND {100 + percent} * {most} >= {percent} * ({x}n + {y}n)")
 
     typical = spots.groupBy("shingle").agg(
-        F.min(F.struct((1 - (F.col("leads") + F.col("behind")) / F.col("n")).alias("odd"), "doc_id", "n", "leads", "behind")).alias("hub"))
+        F.min(F.struct((1 - (F.col("leads") + F.col("behind")) / F.col("n")).alias("odd"), "doc_id", "n", "leads", "behind", *BITS)).alias("hub"))
     first = (spots.join(typical, "shingle").where("doc_id != hub.doc_id").where(paired("", "hub."))
              .groupBy("doc_id", "n", F.col("hub.doc_id").alias("a"), F.col("hub.n").alias("n_a"))
              .agg(F.count("*").alias("count"), F.max(F.greatest("behind", "hub.behind")).alias("rest"))
@@ -178,7 +185,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     placed = spots.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component_id", "doc_id"))
     mixed = placed.groupBy("shingle").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    placed = stored(placed.join(mixed, "shingle").select("shingle", "doc_id", "n", "leads", "behind", "component"), "placed")
+    placed = stored(placed.join(mixed, "shingle").select("shingle", "doc_id", "n", "leads", "behind", *BITS, "component"), "placed")
     x, y = placed.alias("x"), placed.alias("y")
     second = (x.join(y, F.expr(f"x.shingle = y.shingle AND x.doc_id < y.doc_id AND x.component != y.component AND {paired('x.', 'y.')}"))
               .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b"))

@@ -102,3 +102,16 @@ def test_multikey_order_sorts_by_all_characters():
     order = multikey_order(characters)
     strings = list(zip(*(c[order].tolist() for c in characters)))
     assert strings == sorted(strings)
+
+
+def test_ever_remoter_copies_match_all_pairs(documents):
+    """Copies with up to six replaced words: some link with the original, some with each other, some with none."""
+    rng, texts = random.Random(11), {}
+    for i in range(70):
+        words = WORDS[:120]
+        for _ in range(i % 7):
+            words[rng.randrange(120)] = f"x{rng.randrange(3)}"
+        texts[i] = " ".join(words)
+    expected = _components(texts)
+    assert 5 < len({c for _, _, c in expected}) < 60
+    assert {tuple(r) for r in near_duplicates(documents(texts)).collect()} == expected
