@@ -4,8 +4,9 @@ The events of the standard library's parser give the lines of a page: its blocks
 text, each with the tags met in it. The ratio of text to tags is high in an article and
 low in what surrounds it. Gaussian smoothing evens it out, so that a short paragraph
 between long ones stays high, and the lines above a threshold are clusters that show
-which region of the page holds the article. All blocks of that region are the text,
-without parts that are something else by their tag, role or class.
+which regions of the page hold the article. A region is an outermost article or main
+element. All blocks of these regions are the text, without parts that are something else
+by their tag, role or class.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ class _Lines(HTMLParser):
             other = (tag in OTHER_TAGS or (tag == "header" and not region)
                      or any(k == "hidden" for k, _ in attrs)
                      or tag not in ("html", "body", *REGION_TAGS) and not OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", names)))
-            if tag in REGION_TAGS and not other:
+            if tag in REGION_TAGS and not other and not region:
                 self.regions += 1
                 region = self.regions
         self.open.append((tag, other, region))
@@ -120,7 +121,7 @@ def main_text(html: str) -> str:
     regions = np.array([region for _, _, region in lines])
     weights = np.bincount(regions[core], [len(lines[i][0]) for i in core], minlength=regions.max() + 1)
     if weights[1:].any():
-        chosen = regions == 1 + int(np.argmax(weights[1:]))
+        chosen = (regions > 0) & (weights[regions] > 0)
     else:  # no element is marked as the article: all from the first cluster to the last
         core = core[ratio[core] >= smooth.mean() / 4]  # without what smoothing alone lifts beside them
         chosen = np.zeros(len(lines), bool)

@@ -102,6 +102,14 @@ def test_main_text():
     assert main_text("") == main_text("<p>") == main_text("<script>x") == ""
 
 
+def test_all_parts_of_the_main_text_stay():
+    one, two, intro = "first story " * 20, "second story " * 15, "introduction " * 9
+    page = f"<body><div><a href=x>go</a></div><article><p>{one}</p></article><article><h2>B</h2><p>{two}</p></article></body>"
+    assert main_text(page) == f"{one.strip()}\nB\n{two.strip()}"
+    nested = f"<main><h1>Title</h1><p>{intro}</p><article><p>{one}</p></article><nav>go</nav></main><p>end</p>"
+    assert main_text(nested) == f"Title\n{intro.strip()}\n{one.strip()}"
+
+
 def test_extracts_odd_pages(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, "u", "")], "page_id long, url string, html string")
     assert sorted(r.n_chars for r in extract_text(pages).collect()) == [0, 0, len(main_text(PAGE))]
