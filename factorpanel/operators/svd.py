@@ -40,6 +40,13 @@ def _times_gram(rows: DataFrame, block: np.ndarray) -> np.ndarray:
     return out
 
 
+def _outside(block: np.ndarray, basis: list[np.ndarray]) -> np.ndarray:
+    """What ``block`` adds to the basis; taken out twice, as rounding leaves a part of it."""
+    for b in basis * 2:
+        block = block - b @ (b.T @ block)
+    return block
+
+
 def truncated_svd(rows: DataFrame, columns: int, k: int, spare: int = 30, tolerance: float = 1e-10,
                   passes: int = 60, seed: int = 42) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest singular values and their right singular vectors (``columns`` x ``k``).
@@ -53,26 +60,27 @@ def truncated_svd(rows: DataFrame, columns: int, k: int, spare: int = 30, tolera
     """
     k = min(k, columns)
     block = np.linalg.qr(np.random.default_rng(seed).standard_normal((columns, min(k + spare, columns))))[0]
-    basis, images, small = np.zeros((columns, 0)), np.zeros((columns, 0)), np.zeros((0, 0))
+    # Blocks of the basis and their images are kept as they are: joining them would copy them.
+    basis, images, small = [], [], np.zeros((0, 0))
     for _ in range(passes):
         image = _times_gram(rows, block)
-        basis, images = np.hstack([basis, block]), np.hstack([images, image])
-        added = basis.T @ image
+        basis.append(block)
+        images.append(image)
+        added = np.vstack([b.T @ image for b in basis])
         small = np.block([[small, added[:len(small)]], [added[:len(small)].T, added[len(small):]]])
         values, vectors = np.linalg.eigh((small + small.T) / 2)
         values, vectors = values[::-1][:k], vectors[:, ::-1][:, :k]
-        found = basis @ vectors
-        if np.linalg.norm(images @ vectors - found * values, axis=0).max() <= tolerance * values[0]:
+        weights = np.split(vectors, np.cumsum([b.shape[1] for b in basis])[:-1])
+        found = sum(b @ w for b, w in zip(basis, weights))
+        if np.linalg.norm(sum(b @ w for b, w in zip(images, weights)) - found * values, axis=0).max() <= tolerance * values[0]:
             break
-        # What the images add to the basis; taken twice, as rounding leaves a part of it.
-        for _ in range(2):
-            image = image - basis @ (basis.T @ image)
-        block, left = np.linalg.qr(image)
+        block, left = np.linalg.qr(_outside(image, basis))
         block = block[:, np.abs(np.diag(left)) > 1e-12 * values[0]]
         if not block.shape[1]:
             break
-        block = np.linalg.qr(block - basis @ (basis.T @ block))[0]
+        block = np.linalg.qr(_outside(block, basis))[0]
     else:
         raise RuntimeError(f"the singular vectors did not settle in {passes} passes")
-    values = np.where(values > 1e-18 * max(values[0], 0), values, 0)
+    # Smaller eigenvalues can't be told from rounding.
+    values = np.where(values > 1e-13 * max(values[0], 0), values, 0)
     return np.sqrt(values), found * (values > 0)
