@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window, functions as F
 
 from factorpanel.llm.graph import components
+from factorpanel.llm.memory import released
 from factorpanel.llm.storage import rows_with, stored
 from factorpanel.llm.textcodes import SHINGLE_WORDS, blocks, shingle_sets
 
@@ -107,7 +108,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Da
     pairs = stored(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
     sets = stored(rows_with(texts, ids).mapInArrow(
-        _fragments(width), "doc_id long, fragment int, shingles array<long>"), "sets")
+        released(_fragments(width)), "doc_id long, fragment int, shingles array<long>"), "sets")
     each = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
     left = sets.select(F.col("doc_id").alias("a"), "fragment", F.col("shingles").alias("shingles_a"))
     right = sets.select(F.col("doc_id").alias("b"), "fragment", F.col("shingles").alias("shingles_b"))
@@ -129,7 +130,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     profiles = stored(texts.mapInArrow(
-        _profiles(width), "doc_id long, n_shingles long, print_a long, print_b long, "
+        released(_profiles(width)), "doc_id long, n_shingles long, print_a long, print_b long, "
         "frequent array<long>, times array<long>"), "profiles")
     frequent = (profiles.select(F.explode(F.arrays_zip("frequent", "times")).alias("x"))
                 .groupBy("x.frequent").agg(F.sum("x.times").alias("times"))
@@ -144,7 +145,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = SHINGLE_WOR
 
     bucket = Window.partitionBy("shingle")
     shared = (texts.where("doc_id IS NOT NULL")
-              .mapInArrow(_leading_parts(width, percent, frequent), "shingle long, doc_id long")
+              .mapInArrow(released(_leading_parts(width, percent, frequent)), "shingle long, doc_id long")
               .withColumn("holders", F.count("*").over(bucket)).where("holders > 1").drop("holders")
               .join(single, "doc_id")
               .withColumn("holders", F.count("*").over(bucket)).where("holders > 1").drop("holders"))

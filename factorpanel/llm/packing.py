@@ -21,6 +21,7 @@ import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
+from factorpanel.llm.memory import release_memory, released
 from factorpanel.llm.storage import stored
 
 #: How byte-level vocabularies split text before merging; possessive, so that it never backtracks.
@@ -108,7 +109,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
     """
     docs.sparkSession.sparkContext.addFile(tokenizer)
     pieces = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _pieces(os.path.basename(tokenizer), capacity, end_id, with_ids),
+        released(_pieces(os.path.basename(tokenizer), capacity, end_id, with_ids)),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"), "pieces")
     groups = pieces.where(f"length < {capacity}").count() // GROUP_DOCUMENTS + 1
     # Whole sequences need no packing. Their ids are odd, those of packed ones even.
@@ -120,6 +121,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 1,
         bins, offsets = np.empty((2, len(order)), np.int64)
         bins[order], offsets[order] = first_fit_decreasing(group["length"].to_numpy()[order], capacity)
         ids = 2 * ((group["part"].to_numpy() << 32) + bins)
+        release_memory()
         return group.drop_columns("part").append_column("sequence_id", pa.array(ids)).append_column("offset", pa.array(offsets))
 
     rest = pieces.where(f"length < {capacity}").withColumn(

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.types import DataType, StructType
 
+from factorpanel.llm.memory import released
 from factorpanel.llm.storage import stored
 from factorpanel.llm.textcodes import blocks, mixed, powers, prefix_hashes, span_hashes
 
@@ -246,7 +247,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, w
 
     gram = Window.partitionBy("gram")
     same = Window.partitionBy("gram", "print").orderBy("doc_id", "place")
-    anchored = (known.mapInArrow(_anchored(length), "gram long, print long, doc_id long, place long")
+    anchored = (known.mapInArrow(released(_anchored(length)), "gram long, print long, doc_id long, place long")
                 .repartition("gram")
                 .withColumn("earliest", F.first(F.struct("doc_id", "place")).over(same))
                 .withColumn("mixed", F.min("print").over(gram) != F.max("print").over(gram)))
@@ -257,19 +258,20 @@ def remove_repeats(docs: DataFrame, length: int = 100, with_text: bool = True, w
         .groupBy("doc_id").agg(F.expr("collect_list(place) FILTER (WHERE gone)").alias("settled"),
                                F.expr("collect_list(place) FILTER (WHERE NOT gone)").alias("open")), "marks")
 
-    packed = texts.mapInArrow(_packed, kind("doc_id long, n_bytes long, packed binary"))
+    packed = texts.mapInArrow(released(_packed), kind("doc_id long, n_bytes long, packed binary"))
     unsettled = marks.where("size(open) > 0").select("doc_id", "open")
     count = unsettled.select(F.sum(F.expr("aggregate(open, 0L, (n, x) -> n + (x & 65535))"))).first()[0] or 0
     order = ["lead", "print", "doc_id", "start"]
     runs = stored(
-        packed.drop("row").join(unsettled, "doc_id").mapInArrow(_suffixes(length), "lead long, print long, doc_id long, start long")
+        packed.drop("row").join(unsettled, "doc_id")
+        .mapInArrow(released(_suffixes(length)), "lead long, print long, doc_id long, start long")
         .repartitionByRange(count // BUCKET_SUFFIXES + 1, *order)
-        .mapInArrow(_sorted_buckets, "doc_id long, start long, windows long, lead long, print long"), "runs")
+        .mapInArrow(released(_sorted_buckets), "doc_id long, start long, windows long, lead long, print long"), "runs")
     found = (runs.where("windows > 0").select("doc_id", "start", "windows").union(_across_edges(runs))
              .select("doc_id", F.explode(F.expr(
                  "transform(sequence(0, (windows - 1) DIV 32768), k -> shiftleft(start + 32768 * k, 16) + LEAST(windows - 32768 * k, 32768))"))
                  .alias("run")).groupBy("doc_id").agg(F.collect_list("run").alias("runs")))
     cuts = marks.select("doc_id", "settled").join(found, "doc_id", "full")
     return packed.join(cuts, "doc_id", "left").mapInArrow(
-        _cut(length, with_text),
+        released(_cut(length, with_text)),
         kind("doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"))

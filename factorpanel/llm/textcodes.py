@@ -49,6 +49,11 @@ def powers(n: int, down: bool = False) -> np.ndarray:
     return _powers[key][:n]
 
 
+def forget_powers() -> None:
+    """Drops the powers kept for the next call, which are as long as the longest text so far."""
+    _powers.update(up=np.ones(1, np.uint64), down=np.ones(1, np.uint64))
+
+
 def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yields (index of the first text, bytes, offsets) for runs of about ``limit`` bytes.
 

@@ -23,6 +23,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from factorpanel.llm.memory import released
+
 ORDER = 4
 #: Other letters that may stand between those of a run, and the factor for each.
 MOST_BETWEEN, DECAY = 2, 0.5
@@ -254,4 +256,4 @@ def toxicity(docs: DataFrame, machine: Machine) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(machine)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        lambda batches: _scores(sent.value)(batches), "doc_id long, score double")
+        released(lambda batches: _scores(sent.value)(batches)), "doc_id long, score double")
