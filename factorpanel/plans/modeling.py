@@ -7,8 +7,10 @@ of 200-600 trees over three inner folds).  The backtest fits with fixed settings
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -279,6 +281,62 @@ def fit_on_outcomes(frame: DataFrame, settings: Settings, params: M.TreeParams)
         rows.unpersist()
 
 
+REFIT_SCHEMA = ("ticker string, date date, sector string, prob double, actual int, fwd_6m_return double, "
+                "train_until date, train_rows bigint")
+
+
+def refit_by_year(frame: DataFrame, settings: Settings, params: M.TreeParams) -> DataFrame:
+    """The test years of ``frame``, each scored by a classifier that was fitted for it.
+
+    A year's classifier learns from the rows whose outcome was known when the year began:
+    their date lies at least ``horizon_months`` before it. ``train_until`` and ``train_rows``
+    tell what it has seen. A year without such rows is left out.
+    """
+    spark = frame.sparkSession
+    years = [r["y"] for r in frame.where(F.col("date") >= F.lit(settings.test_start))
+             .select(F.year("date").alias("y")).distinct().orderBy("y").collect()]
+    scored = []
+    for year in years:
+        begins = F.lit(dt.date(year, 1, 1))
+        train = frame.where(F.col("date") < F.add_months(begins, -settings.horizon_months))
+        seen = train.agg(F.max("date").alias("until"), F.count(F.lit(1)).alias("n")).first()
+        if not seen["n"]:
+            continue
+        train = ev.time_decay_weights(train, settings.half_life_months)
+        names = M.feature_names(train.columns)
+        rows = M.assemble_features(train, names).persist()
+        model = M.fit_classifier(rows, names, params, settings.seed)
+        rows.unpersist()
+        test = frame.where((F.year("date") == year) & (F.col("date") >= F.lit(settings.test_start)))
+        probs = model.score(M.assemble_features(test, names, weight=None)).select("ticker", "date", "prob", "label")
+        scored.append(test.select("ticker", "date", "sector", "fwd_6m_return").join(probs, ["ticker", "date"]).select(
+            "ticker", "date", "sector", "prob", F.col("label").alias("actual"), "fwd_6m_return",
+            F.lit(seen["until"]).alias("train_until"), F.lit(seen["n"]).cast("long").alias("train_rows")))
+    return reduce(DataFrame.unionByName, scored) if scored else spark.createDataFrame([], REFIT_SCHEMA)
+
+
+def yearly_refit_backtest(spark, source_dir) -> DataFrame:
+    """Scores of the test years as they would have been given at the time.
+
+    The classifier is fitted anew for each year, with fixed settings, on outcomes known when
+    the year began. AUC and top-quintile return of each year are stored as table
+    ``yearly_refit_metrics``.
+    """
+    mr = _model_run(spark, source_dir)
+    scored = mr.write(refit_by_year(mr.run.training_frame(), mr.s, BACKTEST_PARAMS), "yearly_refit_scores")
+    mr.write(ev.metrics_by_group(scored, F.year("date"), 50, out_name="year"), "yearly_refit_metrics")
+    return scored
+
+
+def fixed_model_by_year(spark, source_dir) -> DataFrame:
+    """AUC and top-quintile return of the backtest's model for each calendar year of the test.
+
+    Years with fewer than 50 rows or with a single outcome are left out.
+    """
+    scored = _model_run(spark, source_dir).scored_test().where(F.col("prob").isNotNull())
+    return ev.metrics_by_group(scored, F.year("date"), 50, out_name="year")
+
+
 def score_newest_month(frame: DataFrame, model: M.FittedClassifier) -> DataFrame:
     """ticker, sector, date and prob of all rows of the latest date, whose outcome is still open."""
     month = frame.where(F.col("date") == F.lit(frame.agg(F.max("date")).first()[0]))

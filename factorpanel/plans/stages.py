@@ -37,6 +37,45 @@ PANEL_COLUMNS = (["ticker", "date", "close", "volume"] + PRICE_FACTORS + FUNDAME
                  + TOPIC_COLUMNS + ["fwd_6m_return"])
 
 
+def monthly_rows(price_factors: DataFrame, settings: Settings) -> DataFrame:
+    """Month-end resample of the price factors with the forward return."""
+    from factorpanel.operators.timeseries import forward_return, month_end_resample
+    cols = [c for c in price_factors.columns if c not in ("ticker", "date")]
+    return forward_return(month_end_resample(price_factors, cols), settings.horizon_months)
+
+
+def screened_rows(monthly: DataFrame, fundamentals: DataFrame, quarterly: DataFrame | None,
+                  settings: Settings) -> DataFrame:
+    """Monthly rows with as-of fundamentals, market cap and sentiment, above the cap floor."""
+    from factorpanel.operators.joins import asof_join, attach_sentiment
+    from factorpanel.operators.panel import market_cap, market_cap_screen
+    fund = fundamentals.select("ticker", "report_date", "shares_outstanding", *FUNDAMENTAL_FACTORS)
+    df = market_cap(asof_join(monthly, fund, "ticker", "date", "report_date"))
+    return market_cap_screen(attach_sentiment(df, quarterly), settings.market_cap_floor)
+
+
+def cleaned_rows(screened: DataFrame, settings: Settings) -> DataFrame:
+    """The columns of the panel, cleaned per date."""
+    from factorpanel.operators.panel import clean_panel
+    return clean_panel(screened.repartition("date"), PANEL_CLIP_COLUMNS, settings.winsor_lo,
+                       settings.winsor_hi).select(*PANEL_COLUMNS)
+
+
+def labelled_rows(panel: DataFrame, settings: Settings, unlabelled: bool = False) -> DataFrame:
+    """Derived and sector-relative features and the label of sector-tagged panel rows.
+
+    Every window is partitioned by date or by (date, sector), and the rows are
+    hash-partitioned by date once, so the whole step costs one shuffle.
+    """
+    from factorpanel.config import DERIVED_FACTORS
+    from factorpanel.operators.crosssection import group_zscore, winsorize
+    from factorpanel.operators.panel import derived_factors, outperform_label
+    df = derived_factors(panel.repartition("date"))
+    df = winsorize(df, DERIVED_FACTORS, by="date", lo=settings.winsor_lo, hi=settings.winsor_hi)
+    df = group_zscore(df, RELATIVE_BASES, ["date", "sector"], "_rel")
+    return outperform_label(df, keep_unlabelled=unlabelled)
+
+
 # Stage results shared by the runs of one application over the same landed files,
 # store and settings: a stage stored once is read back instead of being rebuilt.
 _SHARED: dict[tuple, dict[str, object]] = {}
@@ -171,13 +210,7 @@ class PanelRun:
 
     def monthly_prices(self) -> DataFrame:
         """Month-end resample of the price factors with the forward return (not stored)."""
-        from factorpanel.operators.timeseries import forward_return, month_end_resample
-
-        def build():
-            pf = self.price_factors()
-            cols = [c for c in pf.columns if c not in ("ticker", "date")]
-            return forward_return(month_end_resample(pf, cols), self.settings.horizon_months)
-        return self._once("monthly_prices", build)
+        return self._once("monthly_prices", lambda: monthly_rows(self.price_factors(), self.settings))
 
     # -- stage 5: filings, text and sentiment ---------------------------------------------
     def kept_filings(self) -> DataFrame:
@@ -271,33 +304,22 @@ class PanelRun:
     def panel_before_clean(self, with_sentiment: bool = True) -> DataFrame:
         """Month-end prices with forward return, as-of fundamentals, market cap,
         sentiment, screened by market cap (before the per-date cleaning)."""
-        from factorpanel.operators.joins import asof_join, attach_sentiment
-        from factorpanel.operators.panel import market_cap, market_cap_screen
-
         def build():
-            monthly = self.monthly_prices()
-            fund = self.fundamental_factors().select(
-                "ticker", "report_date", "shares_outstanding", *FUNDAMENTAL_FACTORS)
-            df = asof_join(monthly, fund, "ticker", "date", "report_date")
-            df = market_cap(df)
+            monthly, fund = self.monthly_prices(), self.fundamental_factors()
             quarterly = self.sentiment_features() if with_sentiment else None
-            df = attach_sentiment(df, quarterly)
-            screened = market_cap_screen(df, self.settings.market_cap_floor)
-            return self.store.write(screened, "panel_screened" if with_sentiment
+            return self.store.write(screened_rows(monthly, fund, quarterly, self.settings),
+                                    "panel_screened" if with_sentiment
                                     else "panel_screened_no_sentiment")
         return self._once(f"panel_raw_{with_sentiment}", build)
 
     def model_dataset(self) -> DataFrame:
         """Table ``model_dataset_clean``: the cleaned monthly panel.  The shares of missing
         values in its columns are reported in table ``model_dataset_null_rates``."""
-        from factorpanel.operators.panel import clean_panel
         from factorpanel.operators.profile import null_rates
-        s = self.settings
 
         def build():
-            df = self.panel_before_clean().repartition("date")
-            cleaned = clean_panel(df, PANEL_CLIP_COLUMNS, s.winsor_lo, s.winsor_hi)
-            panel = self.store.write(cleaned.select(*PANEL_COLUMNS), "model_dataset_clean")
+            panel = self.store.write(cleaned_rows(self.panel_before_clean(), self.settings),
+                                     "model_dataset_clean")
             self.store.write(null_rates(panel, "panel", 0.0), "model_dataset_null_rates")
             return panel
         return self._once("model_dataset", build)
@@ -313,25 +335,12 @@ class PanelRun:
         """Sector-tagged panel with derived and sector-relative features and the label.
 
         Rows whose outcome isn't known yet are left out, unless ``unlabelled``.
-
-        Every window is partitioned by date or by (date, sector), and the frame
-        is hash-partitioned by date once, so the whole step costs one shuffle.
         """
-        from factorpanel.config import DERIVED_FACTORS
-        from factorpanel.operators.crosssection import group_zscore, winsorize
-        from factorpanel.operators.panel import derived_factors, outperform_label
-        s = self.settings
-
         def build():
             df = self.sector_panel()
             if cutoff is not None:
                 df = df.where(F.col("date") <= F.lit(cutoff).cast("date"))
-            df = df.repartition("date")
-            df = derived_factors(df)
-            df = winsorize(df, DERIVED_FACTORS, by="date", lo=s.winsor_lo, hi=s.winsor_hi)
-            df = group_zscore(df, RELATIVE_BASES, ["date", "sector"], "_rel")
-            df = outperform_label(df, keep_unlabelled=unlabelled)
-            return self.store.write(df, name.replace("-", ""))
+            return self.store.write(labelled_rows(df, self.settings, unlabelled), name.replace("-", ""))
         name = "training_frame" if cutoff is None else f"training_frame_{cutoff}"
         name += "_unlabelled" if unlabelled else ""
         return self._once(name, build)

@@ -127,3 +127,26 @@ def test_newest_month_is_scored_by_a_model_of_known_outcomes(spark):
     again = modeling.fit_on_outcomes(other, Settings(), params)
     assert modeling.score_newest_month(frame, again).exceptAll(modeling.score_newest_month(frame, model)).isEmpty()
     assert modeling.fit_on_outcomes(frame.where("outperforms IS NULL"), Settings(), params) is None
+
+
+def test_each_year_is_scored_by_a_model_of_outcomes_known_when_it_began(spark):
+    # An invented panel: momentum decides the outcome until mid-2023, and its opposite later.
+    dates = [dt.date(y, m, 28) for y in (2022, 2023, 2024) for m in range(1, 13)]
+    rows = [(f"T{i:02d}", d, "Tech", float(i), int((i >= 10) == (d < dt.date(2023, 7, 1))), i / 100)
+            for d in dates for i in range(20)]
+    frame = spark.createDataFrame(
+        rows, "ticker string, date date, sector string, mom_6m double, outperforms int, fwd_6m_return double")
+    params = M.TreeParams(3, 2, 0.3, 1)
+    scored = modeling.refit_by_year(frame, Settings(), params)
+    got = scored.collect()
+    assert len(got) == 2 * 12 * 20
+    assert {(r.date.year, r.train_until, r.train_rows) for r in got} == {
+        (2023, dt.date(2022, 6, 28), 6 * 20), (2024, dt.date(2023, 6, 28), 18 * 20)}
+    assert all((r.prob > 0.5) == (int(r.ticker[1:]) >= 10) for r in got)
+    assert {(r.ticker, r.date): r.actual for r in got} == {(r[0], r[1]): r[4] for r in rows if r[1].year > 2022}
+
+    # Outcomes after the cut don't touch the scores; without any before it, there are none.
+    flipped = frame.withColumn("outperforms", F.when(F.col("date") > "2023-06-30", 1 - F.col("outperforms"))
+                               .otherwise(F.col("outperforms")))
+    assert modeling.refit_by_year(flipped, Settings(), params).drop("actual").exceptAll(scored.drop("actual")).isEmpty()
+    assert modeling.refit_by_year(frame.where("date >= '2023-01-01' AND date < '2024-01-01'"), Settings(), params).isEmpty()
