@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 from functools import reduce
 
@@ -295,23 +296,27 @@ def refit_by_year(frame: DataFrame, settings: Settings, params: M.TreeParams) ->
     spark = frame.sparkSession
     years = [r["y"] for r in frame.where(F.col("date") >= F.lit(settings.test_start))
              .select(F.year("date").alias("y")).distinct().orderBy("y").collect()]
-    scored = []
-    for year in years:
-        begins = F.lit(dt.date(year, 1, 1))
-        train = frame.where(F.col("date") < F.add_months(begins, -settings.horizon_months))
+
+    def score(year: int) -> DataFrame | None:
+        train = frame.where(F.col("date") < F.add_months(F.lit(dt.date(year, 1, 1)), -settings.horizon_months))
         seen = train.agg(F.max("date").alias("until"), F.count(F.lit(1)).alias("n")).first()
         if not seen["n"]:
-            continue
+            return None
         train = ev.time_decay_weights(train, settings.half_life_months)
         names = M.feature_names(train.columns)
         rows = M.assemble_features(train, names).persist()
-        model = M.fit_classifier(rows, names, params, settings.seed)
-        rows.unpersist()
+        try:
+            model = M.fit_classifier(rows, names, params, settings.seed)
+        finally:
+            rows.unpersist()
         test = frame.where((F.year("date") == year) & (F.col("date") >= F.lit(settings.test_start)))
         probs = model.score(M.assemble_features(test, names, weight=None)).select("ticker", "date", "prob", "label")
-        scored.append(test.select("ticker", "date", "sector", "fwd_6m_return").join(probs, ["ticker", "date"]).select(
+        return test.select("ticker", "date", "sector", "fwd_6m_return").join(probs, ["ticker", "date"]).select(
             "ticker", "date", "sector", "prob", F.col("label").alias("actual"), "fwd_6m_return",
-            F.lit(seen["until"]).alias("train_until"), F.lit(seen["n"]).cast("long").alias("train_rows")))
+            F.lit(seen["until"]).alias("train_until"), F.lit(seen["n"]).cast("long").alias("train_rows"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:  # a fit is many small jobs, so several share the cluster well
+        scored = [part for part in pool.map(score, years) if part is not None]
     return reduce(DataFrame.unionByName, scored) if scored else spark.createDataFrame([], REFIT_SCHEMA)
 
 
