@@ -82,7 +82,7 @@ class Encoder:
         return ids
 
 
-def _groups(column: pa.Array) -> Iterator[list[str | None]]:
+def text_groups(column: pa.Array) -> Iterator[list[str | None]]:
     """The texts of a column, a few at a time: up to ``GROUP_CHARACTERS``, or one that is longer."""
     group, held = [], 0
     for text in column:
@@ -98,7 +98,7 @@ def _encoded(file: str, pattern: str) -> Callable:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(read_ranks(SparkFiles.get(file)), pattern)
         for batch in batches:
-            ids = [i for texts in _groups(batch.column(1)) for i in encoder.encode(texts)]
+            ids = [i for texts in text_groups(batch.column(1)) for i in encoder.encode(texts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
     return encoded
 

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -82,6 +83,16 @@ def test_sentencepiece_ids_equal_the_library(documents):
         (str(i), t or "") for i, t in ODD)
 
 
+def test_sentencepiece_leaves_texts_in_place_and_takes_long_words(documents):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
+    letters = random.Random(5)
+    texts = {n: "".join(letters.choices("abcdeilnorst漢é\u1234", k=n)) for n in (39, 40, 3000)}
+    encoded = encode(documents(texts), path)
+    assert "Exchange" not in encoded._jdf.queryExecution().toString()
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {n: vocabulary.encode(t) for n, t in texts.items()}
+
+
 def test_best_path_of_a_unigram_vocabulary(spark):
     pieces = spark.createDataFrame([("a", 0, -2.5), ("b", 1, -2.5), ("ab", 2, -4.0), ("abc", 3, -9.0), ("c", 4, -1.5)],
                                    "piece string, id int, score double")
