@@ -19,10 +19,14 @@ from factorpanel.sources.tables import read_table
 
 
 def _passing(docs: DataFrame, passed: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rows of ``docs`` that ``passed`` returns, told apart by a stored number, as ids can be null or repeated."""
-    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "rows")
-    kept = passed(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    return rows_with(rows, kept.select(F.col("doc_id").alias("row_number")), "row_number").select(*docs.columns)
+    """Rows of ``docs`` whose text is among those that ``passed`` returns.
+
+    ``passed`` judges each text by itself, so a 64-bit hash of the text stands for it: ids can
+    be null or repeated, and numbering the rows would take a stored copy of them all.
+    """
+    kept = passed(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+    rows = docs.withColumn("text_hash", F.xxhash64("text"))
+    return rows_with(rows, kept.select(F.col("doc_id").alias("text_hash")), "text_hash").select(*docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
+import os
+
 import corpus_pipeline
 from factorpanel.llm import queries
 from factorpanel.llm.toxicity import train
+from factorpanel.session import checkpoint_root
 
 # Made-up prose that passes the quality rules.
 PROSE = "The house of the man is in the town, and it was sold to a friend that came with him for a visit. "
@@ -19,3 +22,12 @@ def test_stages_keep_rows_with_null_and_repeated_ids(spark, documents, monkeypat
         docs = stage(spark, docs, "")
         assert docs.columns == columns
         assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(expected, key=str), name
+
+
+def test_filters_store_no_copy_of_the_texts(spark, documents):
+    folder = checkpoint_root(spark)
+    before = set(os.listdir(folder.removeprefix("file:")))
+    kept = corpus_pipeline.quality_rules(spark, documents([(1, PROSE), (2, "junk"), (3, None)]), "")
+    assert [r.doc_id for r in kept.collect()] == [1]
+    added = set(os.listdir(folder.removeprefix("file:"))) - before
+    assert added and all("text" not in spark.read.parquet(f"{folder}/{name}").columns for name in added)
