@@ -119,6 +119,27 @@ def text_model(spark):
     return PanelRun(spark, f"{data_dir()}/sf0.01").text_model()
 
 
+def test_terms_are_counted_and_weighed_without_moving_them(spark):
+    # made-up texts for the test; the last two hold no term
+    docs = spark.createDataFrame([("A", "1", "Rising sales and rising SALES"), ("A", "2", "sales a fell"),
+                                  ("B", "1", "and a"), ("B", "2", None)], "ticker string, accession string, text string")
+    stop = spark.createDataFrame([("and",), ("the",)], "word string")
+    terms = text.document_terms(docs, stop)
+    assert {(r.ticker, r.accession): dict(r.terms) for r in terms.collect()} == {
+        ("A", "1"): {"rising": 2, "sales": 2, "rising sales": 2, "sales rising": 1},
+        ("A", "2"): {"sales": 1, "fell": 1, "sales fell": 1}}
+
+    vocabulary = spark.createDataFrame([("sales", 2, 1), ("fell", 1, 2)], "term string, df bigint, rank int")
+    weighted = text.tfidf(terms, vocabulary, 4)
+    raw = [math.log(5 / 3) + 1, math.log(5 / 2) + 1]
+    found = {(r.accession, r.term): r.weight for r in text.term_weights(weighted, vocabulary).collect()}
+    assert found == pytest.approx({("1", "sales"): 1.0, ("2", "sales"): raw[0] / math.hypot(*raw),
+                                   ("2", "fell"): raw[1] / math.hypot(*raw)})
+    topics = text.project(weighted, np.array([[1.0, 0.0], [0.0, -2.0]]), normalise=False)
+    assert {r.accession: r.topic_1 for r in topics.collect()} == pytest.approx({"1": 0.0, "2": -2 * raw[1] / math.hypot(*raw)})
+    assert "Exchange" not in topics._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tfidf_rows_have_unit_norm(text_model):
     norms = (text_model["weights"].groupBy("ticker", "accession")
              .agg(F.sum(F.col("weight") ** 2).alias("s")).collect())
