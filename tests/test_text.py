@@ -140,6 +140,11 @@ def test_terms_are_counted_and_weighed_without_moving_them(spark):
     assert "Exchange" not in topics._jdf.queryExecution().executedPlan().toString()
 
 
+def test_top_terms_with_equal_loadings_stand_in_term_order(spark):
+    loadings = spark.createDataFrame([("b", 0, 0.5 + 1e-14), ("a", 0, 0.5), ("c", 0, 0.6)], "term string, topic int, loading double")
+    assert {r.rank: r.term for r in text.topic_top_terms(loadings, k=2).collect()} == {1: "c", 2: "a"}
+
+
 def test_tfidf_rows_have_unit_norm(text_model):
     norms = (text_model["weights"].groupBy("ticker", "accession")
              .agg(F.sum(F.col("weight") ** 2).alias("s")).collect())
