@@ -197,3 +197,19 @@ def test_joined_scoring_equals_inline(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert a[k] == pytest.approx(b[k], abs=1e-9), k
+
+
+def test_scoring_needs_no_shuffle_and_equals_the_joined_rules(spark):
+    lexicon = spark.createDataFrame(
+        [("strong", 2.0, "base"), ("strong", 2.5, "finance"), ("gain", 1.5, "base"), ("loss", -2.0, "finance"),
+         ("weak", -1.2, "base"), ("growth", 1.1, "finance"), ("very", 0.3, "booster"), ("extremely", 0.4, "booster"),
+         ("not", 0.0, "negator"), ("never", 0.0, "negator"), ("no", 0.0, "negator")],
+        "token string, valence double, kind string")
+    # Sentences made up for the test, in few partitions so that texts lie next to each other.
+    rows = spark.createDataFrame([(f"s{i}", s) for i, s in enumerate([*SENTENCES, None, "", "but"])],
+                                 "accession string, text string").coalesce(1)
+    scored = text.score_with_lexicon(rows, "text", lexicon)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    joined = text.score_texts_joined(rows, "text", lexicon, ["accession"])
+    got, wanted = ({r["accession"]: r["score"] for r in df.collect()} for df in (scored, joined))
+    assert got == pytest.approx(wanted, abs=1e-9) and any(got.values())
