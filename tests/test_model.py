@@ -69,6 +69,16 @@ def test_importance_ranks_signal_and_zero_for_unused(spark, rows):
     assert imp["noise"] == 0.0 and imp["gappy"] == 0.0
 
 
+def test_importance_repeats_keys_without_their_features(rows, monkeypatch):
+    from factorpanel.operators import importance
+    numbered, position = [], importance.bucketed_position
+    monkeypatch.setattr(importance, "bucketed_position",
+                        lambda df, *args, **kwargs: numbered.append(df.columns) or position(df, *args, **kwargs))
+    model = M.fit_classifier(rows, NAMES, M.TreeParams(max_iter=1, max_depth=1, learning_rate=0.5, min_leaf=5))
+    permutation_importance(model, rows, repeats=2)
+    assert numbered and not any({"r", "features"} <= set(columns) for columns in numbered)
+
+
 def test_draw_trials_in_range_and_seeded():
     space = {"max_iter": (200, 600), "max_depth": (3, 6), "learning_rate": (0.02, 0.12),
              "min_leaf": (10, 60)}
