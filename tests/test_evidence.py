@@ -121,6 +121,18 @@ def test_word_returns_equal_a_loop(spark):
     assert {r.t_value for r in word_returns(still, terms, lexicon).collect()} == {None}
 
 
+def test_word_returns_of_numbered_terms(spark):
+    events = spark.createDataFrame([("A", str(i), float(i)) for i in range(6)], "ticker string, accession string, event_return double")
+    # Document 0 comes twice, and counts once.
+    listed = spark.createDataFrame([("A", "0", [7]), ("A", "0", [7, 8]), ("A", "1", [7]), ("A", "2", [8]), ("A", "9", [8])],
+                                   "ticker string, accession string, terms array<int>")
+    words = spark.createDataFrame([(7, "up"), (8, "down")], "term int, word string")
+    lexicon = spark.createDataFrame([("up", 2.0, "base")], "token string, valence double, kind string")
+    found = {r.term: (r.events, r.mean_return, r.other_return, r.valence)
+             for r in word_returns(events, listed, lexicon, words=words).collect()}
+    assert found == {"up": (2, pytest.approx(0.5), pytest.approx(3.5), 2.0), "down": (2, pytest.approx(1.0), pytest.approx(3.25), None)}
+
+
 def test_word_returns_of_the_landed_filings(spark, folder):
     found = studies.word_returns(spark, folder).collect()
     assert found and all(r.events >= 2 for r in found)

@@ -9,6 +9,7 @@ from factorpanel.config import DERIVED_FACTORS, PANEL_CLIP_COLUMNS, RELATIVE_BAS
 from factorpanel.operators.crosssection import group_zscore, winsorize
 from factorpanel.operators.panel import clean_panel, derived_factors, outperform_label
 from factorpanel.operators.prices import price_factors
+from factorpanel.operators.reactions import word_returns
 from factorpanel.plans.stages import PanelRun
 from factorpanel.sources.filings import cap_filings
 
@@ -74,3 +75,10 @@ def test_python_only_in_html_decoding(run):
     scoring = executed(score_texts(cache, "text", lexicon_lookups(run.landed("lexicon"))))
     assert "EvalPython" not in scoring
     no_pairs(scoring)
+
+
+def test_terms_are_not_shuffled_with_their_documents(run):
+    rows = run.spark.createDataFrame([("A", "1", "up", 0.1)], "ticker string, accession string, term string, event_return double")
+    lexicon = run.spark.createDataFrame([("up", 1.0, "base")], "token string, valence double, kind string")
+    ex = shuffles(executed(word_returns(rows.drop("term"), rows.drop("event_return"), lexicon)))
+    assert any("accession" in e for e in ex) and not any("accession" in e and "term" in e for e in ex)
